@@ -67,8 +67,8 @@ def cdc_freshness(spark: SparkSession, root: str) -> DataFrame:
 CDC_FRESHNESS_SQL = f"""
 WITH e AS ({FIRST_DELIVERIES_SQL})
 SELECT source_schema, source_table, date_trunc('hour', commit_ts) AS hour, count(*) AS events,
-       max((epoch_us(arrival_ts) - epoch_us(commit_ts)) / 1e6) AS max_lag_s,
-       avg((epoch_us(arrival_ts) - epoch_us(commit_ts)) / 1e6) AS avg_lag_s
+       max(epoch_us(arrival_ts) - epoch_us(commit_ts)) / 1e6 AS max_lag_s,
+       avg(epoch_us(arrival_ts) - epoch_us(commit_ts)) / 1e6 AS avg_lag_s
 FROM e GROUP BY 1, 2, 3
 """
 

@@ -129,3 +129,6 @@ s AS (SELECT window_start, resource_id, sum(v) AS total FROM w GROUP BY 1, 2 HAV
 SELECT window_start, window_start + INTERVAL 24 HOUR AS window_end, count(*) AS streams, sum(total) AS events
 FROM s GROUP BY 1
 """
+
+
+INCIDENT_STREAM_SQL = _islands_sql(_aligned_sql("stream/freshness", 5), "resource_id", "max_value", 300, 300, 2)

@@ -119,10 +119,15 @@ def redelivery_stats(changes: DataFrame) -> DataFrame:
 
 def freshness(changes: DataFrame, period: str = "1 hour") -> DataFrame:
     """Replication lag per table and commit period: events, maximum and mean lag in seconds."""
-    events = first_deliveries(changes).withColumn("lag_s", lag_seconds())
+    lag_us = F.unix_micros("arrival_ts") - F.unix_micros("commit_ts")
+    events = first_deliveries(changes).withColumn("lag_us", lag_us)
     return events.groupBy(
         "source_schema", "source_table", F.window("commit_ts", period).start.alias("hour")
-    ).agg(F.count(F.lit(1)).alias("events"), F.max("lag_s").alias("max_lag_s"), F.avg("lag_s").alias("avg_lag_s"))
+    ).agg(
+        F.count(F.lit(1)).alias("events"),
+        (F.max("lag_us") / F.lit(1_000_000.0)).alias("max_lag_s"),
+        (F.avg("lag_us") / F.lit(1_000_000.0)).alias("avg_lag_s"),
+    )
 
 
 def lag_percentiles(changes: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -280,6 +280,13 @@ def expire(
         expired = _partition_values(stored.where(F.col(part) < F.lit(cutoff_day)), part)
         if target.partition[1] == DAY:
             drop = [d for d in expired if d < cutoff_day]
+            kept = _partition_values(stored, part)
+            if len(drop) > len(kept) - len(drop):
+                # Most partitions expire at once: rewriting the few kept ones is cheaper than
+                # dropping each expired one.
+                keep = stored.where(F.col(part).isNull() | (F.col(part) >= F.lit(cutoff_day)))
+                reload(keep.drop(part), target, spark)
+                return drop
             drop_partitions(spark, target, drop)
             return drop
         # Month partitions: whole months before the cutoff month go; the cutoff month keeps its tail.

@@ -31,19 +31,29 @@ def read_files(
     opts = {"timestampFormat": TIMESTAMP_FORMAT}
     opts.update(options or {})
     file_name = F.col("_metadata.file_name").alias("file_name")
-    if fmt in ("json", "csv"):
+    if fmt == "json":
+        # JSON lines are parsed from text so that malformed lines can be kept with their file name.
+        wide = StructType(list(schema.fields) + [StructField(CORRUPT, StringType(), True)])
+        parse_opts = dict(opts, mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT)
+        lines = spark.read.text(path).select("value", file_name).where(F.length(F.trim("value")) > 0)
+        parsed = lines.select(F.from_json("value", wide, parse_opts).alias("r"), "file_name", "value")
+        good = parsed.where(F.col(f"r.{CORRUPT}").isNull() & F.col("r").isNotNull()).select(
+            *[F.col("r").getField(f.name).alias(f.name) for f in schema.fields], "file_name"
+        )
+        bad = parsed.where(F.col(f"r.{CORRUPT}").isNotNull() | F.col("r").isNull()).select(
+            "file_name", F.col("value").alias("record")
+        )
+        return good, bad
+    if fmt == "csv":
         wide = StructType(list(schema.fields) + [StructField(CORRUPT, StringType(), True)])
         raw = (
-            spark.read.format(fmt)
-            .schema(wide)
-            .options(**opts)
-            .option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", CORRUPT)
-            .load(path)
-            .select("*", file_name)
+            spark.read.format(fmt).schema(wide).options(**opts)
+            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
+            .load(path).select("*", file_name)
         )
         good = raw.where(F.col(CORRUPT).isNull()).select(*[f"`{f.name}`" for f in schema.fields], "file_name")
-        bad = raw.where(F.col(CORRUPT).isNotNull()).select("file_name", F.col(CORRUPT).alias("record"))
+        bad = raw.where(F.col(CORRUPT).isNotNull()).select("file_name", F.col(CORRUPT).alias("record"), *[
+            f"`{f.name}`" for f in schema.fields[:1]]).select("file_name", "record")
         return good, bad
     df = spark.read.format(fmt).schema(schema).options(**(options or {})).load(path)
     empty = df.select(file_name, F.lit(None).cast("string").alias("record")).where(F.lit(False))

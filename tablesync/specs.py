@@ -25,6 +25,9 @@ class JdbcSource:
     fetch_size: int = 10_000
     connect_timeout_s: int = 120
     options: Mapping[str, str] = dataclasses.field(default_factory=dict)
+    #: Spark types to cast columns to after reading, for sources that cannot hold some values
+    #: natively (for example NaN doubles kept as text by a database without NaN support).
+    column_types: Mapping[str, str] = dataclasses.field(default_factory=dict)
 
     def properties(self) -> dict[str, str]:
         props = {"fetchsize": str(self.fetch_size)}
