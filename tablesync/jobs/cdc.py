@@ -158,7 +158,7 @@ def cdc_backfill_merge(spark: SparkSession, root: str) -> DataFrame:
 CDC_BACKFILL_MERGE_SQL = """
 WITH ch AS (SELECT * FROM change_events WHERE source_schema = 'CRM' AND source_table = 'MOVEMENTS'
               AND op IN ('INSERT', 'UPDATE', 'DELETE') AND pk IS NOT NULL),
-w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pk ORDER BY commit_ts DESC, seq DESC, event_uuid DESC) AS rn
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pk ORDER BY commit_ts DESC, seq DESC, event_uuid DESC, arrival_ts ASC) AS rn
                      FROM ch) WHERE rn = 1),
 s AS (SELECT mov_id, account_no, TRY_CAST(amount AS DECIMAL(28,9)) AS amount, status FROM movements)
 SELECT coalesce(w.pk, s.mov_id) AS mov_id,
@@ -182,7 +182,7 @@ CDC_REPLICA_APPLY_SQL = """
 WITH ch AS (SELECT * FROM change_events WHERE source_schema = 'CRM' AND source_table IN ('MOVEMENTS', 'ACCOUNTS', 'CONTACTS')
               AND op IN ('INSERT', 'UPDATE', 'DELETE') AND pk IS NOT NULL),
 w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source_table, pk
-                                                   ORDER BY commit_ts DESC, seq DESC, event_uuid DESC) AS rn
+                                                   ORDER BY commit_ts DESC, seq DESC, event_uuid DESC, arrival_ts ASC) AS rn
                      FROM ch) WHERE rn = 1)
 SELECT source_table, pk, op, commit_ts, seq,
        CASE WHEN op <> 'DELETE' THEN account_no END AS account_no, CASE WHEN op <> 'DELETE' THEN amount END AS amount,

@@ -156,9 +156,14 @@ def dedupe_latest(changes: DataFrame, keys: Sequence[str] = ("source_schema", "s
     return latest(changes.where(F.col("pk").isNotNull()), list(keys), order, rest)
 
 
-def position(commit: str = "commit_ts", seq: str = "seq", uuid: str = "event_uuid") -> list[Column]:
-    """Total order of changes of one key: commit time, log position, then event id."""
-    return [F.col(commit), F.col(seq), F.col(uuid)]
+def position(commit: str = "commit_ts", seq: str = "seq", uuid: str = "event_uuid",
+             arrival: str = "arrival_ts") -> list[Column]:
+    """Total order of changes of one key: commit time, log position, event id, then first delivery.
+
+    Redelivered copies of one event tie on the first three; the earliest delivery wins, so a copy
+    that arrives later (possibly with fewer payload fields) never replaces the first one.
+    """
+    return [F.col(commit), F.col(seq), F.col(uuid), -F.unix_micros(arrival)]
 
 
 def replica_state(changes: DataFrame, keys: Sequence[str] = ("source_table", "pk"),
@@ -183,7 +188,7 @@ def merge_states(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFra
     """Combine two replica states: per key, the greater ``(commit_ts, seq, event_uuid)`` wins."""
     both = old.unionByName(new, allowMissingColumns=True)
     rest = [c for c in both.columns if c not in keys]
-    return latest(both, list(keys), [F.col("commit_ts"), F.col("seq"), F.col("event_uuid")], rest).select(*both.columns)
+    return latest(both, list(keys), position(), rest).select(*both.columns)
 
 
 def backfill(snapshot: DataFrame, changes: DataFrame, key: str, payload: Sequence[str]) -> DataFrame:
@@ -195,14 +200,13 @@ def backfill(snapshot: DataFrame, changes: DataFrame, key: str, payload: Sequenc
     snap = clamp_decimals(snapshot.select(F.col(key).alias("pk"), *payload)).select(
         "pk", F.lit(0).alias("__phase"), F.lit(None).cast("timestamp").alias("commit_ts"),
         F.lit(None).cast("long").alias("seq"), F.lit(None).cast("string").alias("event_uuid"),
-        F.lit("INSERT").alias("op"), *payload,
+        F.lit(None).cast("timestamp").alias("arrival_ts"), F.lit("INSERT").alias("op"), *payload,
     )
     applicable, _ = split_unsupported(changes)
-    ch = applicable.select("pk", F.lit(1).alias("__phase"), "commit_ts", "seq", "event_uuid", "op",
+    ch = applicable.select("pk", F.lit(1).alias("__phase"), "commit_ts", "seq", "event_uuid", "arrival_ts", "op",
                            *[F.col(c).cast(snap.schema[c].dataType).alias(c) for c in payload])
     both = snap.unionByName(ch)
-    won = latest(both, ["pk"], [F.col("__phase"), F.col("commit_ts"), F.col("seq"), F.col("event_uuid")],
-                 ["op", "commit_ts", "seq", *payload])
+    won = latest(both, ["pk"], [F.col("__phase"), *position()], ["op", "commit_ts", "seq", *payload])
     deleted = F.col("op") == "DELETE"
     return won.select(
         F.col("pk").alias(key), *[F.when(~deleted, F.col(c)).alias(c) for c in payload],

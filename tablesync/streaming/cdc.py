@@ -21,17 +21,17 @@ from tablesync.operators.topk import latest
 from tablesync.session import prepare
 from tablesync.tables import try_table
 
-REPLICA_COLUMNS = ("source_table", "pk", "op", "commit_ts", "seq", "event_uuid", "account_no", "amount", "status",
-                   "note", "is_deleted")
+REPLICA_COLUMNS = ("source_table", "pk", "op", "commit_ts", "seq", "event_uuid", "arrival_ts", "account_no", "amount",
+                   "status", "note", "is_deleted")
 
 
 def _batch_state(changes: DataFrame) -> DataFrame:
     """Winner per (source_table, pk) among applicable changes, as replica rows."""
-    cols = ["op", "commit_ts", "seq", "event_uuid", *cdc.PAYLOAD]
+    cols = ["op", "commit_ts", "seq", "event_uuid", "arrival_ts", *cdc.PAYLOAD]
     won = latest(changes, ["source_table", "pk"], cdc.position(), cols)
     deleted = F.col("op") == "DELETE"
     return won.select(
-        "source_table", "pk", "op", "commit_ts", "seq", "event_uuid",
+        "source_table", "pk", "op", "commit_ts", "seq", "event_uuid", "arrival_ts",
         *[F.when(~deleted, F.col(c)).alias(c) for c in cdc.PAYLOAD], deleted.alias("is_deleted"),
     )
 
