@@ -7,9 +7,11 @@ from tablesync.sinks.target import (
     drop_partitions,
     expire,
     partition_column,
+    partition_values,
     read_target,
     reload,
     replace_span,
+    watermark,
     write_clustered,
 )
 
@@ -20,8 +22,10 @@ __all__ = [
     "drop_partitions",
     "expire",
     "partition_column",
+    "partition_values",
     "read_target",
     "reload",
     "replace_span",
+    "watermark",
     "write_clustered",
 ]

@@ -97,9 +97,12 @@ def _stored_schema(spark: SparkSession, target: Target):
     return None if df is None else df.schema
 
 
-def check_schema(batch: DataFrame, spark: SparkSession, target: Target) -> list[str]:
-    """Refuse incompatible batches; returns the batch columns new to the target."""
-    stored = _stored_schema(spark, target)
+def check_schema(batch: DataFrame, spark: SparkSession, target: Target, stored=None) -> list[str]:
+    """Refuse incompatible batches; returns the batch columns new to the target.
+
+    ``stored`` is the target's schema when the caller already has it (saves a footer scan).
+    """
+    stored = stored if stored is not None else _stored_schema(spark, target)
     if stored is None:
         return []
     existing = {f.name.lower(): f for f in stored.fields}
@@ -143,7 +146,7 @@ def _stage(spark: SparkSession, df: DataFrame, label: str, part: str | None = No
     return spark.read.parquet(path), path
 
 
-def append(df: DataFrame, target: Target, spark: SparkSession | None = None) -> int:
+def append(df: DataFrame, target: Target, spark: SparkSession | None = None, stored=None) -> int:
     """Append ``df`` to the target; returns the number of rows appended.
 
     Duplicates are kept. The count is observed during the write itself, so the batch is read
@@ -152,7 +155,7 @@ def append(df: DataFrame, target: Target, spark: SparkSession | None = None) ->
     """
     spark = spark or df.sparkSession
     prepare(spark)
-    check_schema(df, spark, target)
+    check_schema(df, spark, target, stored)
     batch = df
     if target.required:
         batch, _ = _stage(spark, df, "append-stage")
@@ -211,12 +214,53 @@ def _partition_values(df: DataFrame, part: str) -> list[dt.date]:
     return [r[0] for r in df.select(part).where(F.col(part).isNotNull()).distinct().collect()]
 
 
+def partition_values(spark: SparkSession, target: Target) -> list[dt.date]:
+    """Non-NULL partition values that hold data files, from the file listing alone (no data is read)."""
+    if target.partition is None:
+        return []
+    part = PARTITION_COLUMNS[target.partition[1]]
+    stored = try_table(spark, target.path)
+    if stored is None or part not in stored.columns:
+        return []
+    values = set()
+    for f in stored.inputFiles():
+        for piece in f.split("/"):
+            if piece.startswith(f"{part}=") and piece != f"{part}=__HIVE_DEFAULT_PARTITION__":
+                values.add(dt.date.fromisoformat(piece.split("=", 1)[1][:10]))
+    return sorted(values)
+
+
+def watermark(spark: SparkSession, target: Target, column: str, current: DataFrame | None = None) -> dt.date | None:
+    """Latest UTC day of ``column`` in the target, or None when the target is missing or has no dates.
+
+    With day partitions on ``column`` the answer comes from the partition listing; with month
+    partitions only the latest month is scanned; otherwise the column is aggregated.
+    """
+    current = current if current is not None else read_target(spark, target)
+    if current is None:
+        return None
+    col = resolve_column(current, column)
+    if col is None:
+        return None
+    if target.partition is not None and target.partition[0].lower() == column.lower():
+        values = partition_values(spark, target)
+        if not values:
+            return None
+        if target.partition[1] == DAY:
+            return values[-1]
+        part = PARTITION_COLUMNS[MONTH]
+        latest = spark.read.format(target.format).load(target.path).where(F.col(part) == F.lit(values[-1]))
+        return latest.agg(F.max(F.to_date(F.col(f"`{col}`")))).first()[0]
+    return current.agg(F.max(F.to_date(F.col(f"`{col}`")))).first()[0]
+
+
 def replace_span(
     df: DataFrame,
     target: Target,
     column: str,
     from_day: dt.date | None,
     spark: SparkSession | None = None,
+    current: DataFrame | None = None,
 ) -> int:
     """Replace every target row with ``column >= from_day`` by ``df``; rows before it are kept.
 
@@ -228,8 +272,8 @@ def replace_span(
     """
     spark = spark or df.sparkSession
     prepare(spark)
-    added = check_schema(df, spark, target)
-    current = read_target(spark, target)
+    current = current if current is not None else read_target(spark, target)
+    added = check_schema(df, spark, target, current.schema if current is not None else None)
     if current is None or from_day is None:
         if current is None:
             return append(df, target, spark)
@@ -242,8 +286,7 @@ def replace_span(
         batch, part, _ = partition_column(df, target)
         obs = Observation(f"replace_{uuid.uuid4().hex[:8]}")
         observed = batch.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set(part).alias("days"))
-        stored = spark.read.format(target.format).load(target.path)
-        old_days = set(_partition_values(stored.where(F.col(part) >= F.lit(from_day)), part))
+        old_days = {d for d in partition_values(spark, target) if d >= from_day}
         # The dynamic overwrite commits all replaced days at the end of the job, or none of them.
         (_writer(_balanced(observed, part), target, part, "overwrite")
          .option("partitionOverwriteMode", "dynamic").save(target.path))
@@ -277,10 +320,11 @@ def expire(
     if target.partition is not None and target.partition[0].lower() == column.lower():
         part = PARTITION_COLUMNS[target.partition[1]]
         stored = spark.read.format(target.format).load(target.path)
-        expired = _partition_values(stored.where(F.col(part) < F.lit(cutoff_day)), part)
+        present = partition_values(spark, target)
+        expired = [d for d in present if d < cutoff_day]
         if target.partition[1] == DAY:
-            drop = [d for d in expired if d < cutoff_day]
-            kept = _partition_values(stored, part)
+            drop = expired
+            kept = present
             if len(drop) > len(kept) - len(drop):
                 # Most partitions expire at once: rewriting the few kept ones is cheaper than
                 # dropping each expired one.
