@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,17 +29,21 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Work folders and lineage cuts live below it, never on a machine-local temporary folder.
+    Work folders and lineage cuts live below it, never on a machine-local temporary folder. Where
+    the session names none, a folder below the SQL warehouse directory (also shared storage) is
+    set as the session's checkpoint folder, with a warning.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for work files"
-        )
+        if not root:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+            if not warehouse:
+                raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for work files")
+            root = warehouse.rstrip("/") + "/_tablesync_checkpoints"
+            warnings.warn(f"spark.checkpoint.dir is not set; using {root}", stacklevel=2)
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
