@@ -75,10 +75,14 @@ def partition_column(df: DataFrame, target: Target) -> tuple[DataFrame, str | No
     return df.withColumn(name, derived), name, actual
 
 
-def read_target(spark: SparkSession, target: Target, columns: Sequence[str] | None = None) -> DataFrame | None:
+def read_target(
+    spark: SparkSession, target: Target, columns: Sequence[str] | None = None, since: dt.date | None = None
+) -> DataFrame | None:
     """The target as stored (merged schema across appends), or None when it does not exist yet.
 
     Derived partition columns are dropped. ``columns`` fixes the column order of the result.
+    ``since`` keeps rows whose date column is on or after that day, pruning partitions first
+    (Spark cannot infer the derived partition filter from the date column by itself).
     """
     prepare(spark)
     path = target.path
@@ -86,6 +90,16 @@ def read_target(spark: SparkSession, target: Target, columns: Sequence[str] | No
     if existing is None:
         return None
     df = spark.read.format(target.format).option("mergeSchema", "true").options(**target.options).load(path)
+    if since is not None and target.partition is not None:
+        column, kind = target.partition
+        part = PARTITION_COLUMNS[kind]
+        first = since if kind == DAY else since.replace(day=1)
+        start = dt.datetime(since.year, since.month, since.day, tzinfo=dt.timezone.utc)
+        date_col = resolve_column(df, column)
+        if part in df.columns:
+            df = df.where(F.col(part) >= F.lit(first))
+        if date_col is not None:
+            df = df.where(F.col(f"`{date_col}`") >= F.lit(start))
     df = df.drop(*[c for c in PARTITION_COLUMNS.values() if c in df.columns])
     if columns is not None:
         df = df.select(*[f"`{c}`" for c in columns])
