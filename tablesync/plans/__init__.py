@@ -5,6 +5,7 @@ from tablesync.plans.loads import (
     JdbcTableSource,
     LoadResult,
     choose_window,
+    group_outcome,
     load_group,
     load_table,
     write_ledger,
@@ -15,6 +16,7 @@ __all__ = [
     "JdbcTableSource",
     "LoadResult",
     "choose_window",
+    "group_outcome",
     "load_group",
     "load_table",
     "write_ledger",

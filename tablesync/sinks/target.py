@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import logging
 import uuid
 import warnings
 from collections.abc import Iterable, Mapping, Sequence
@@ -33,6 +34,9 @@ MONTH = "month"
 PARTITION_COLUMNS = {DAY: "p_day", MONTH: "p_month"}
 
 
+log = logging.getLogger("tablesync.sinks")
+
+
 class RefusedWrite(Exception):
     """A batch was refused before writing; the target is unchanged."""
 
@@ -181,7 +185,9 @@ def append(df: DataFrame, target: Target, spark: SparkSession | None = None, sto
     obs = Observation(f"append_{uuid.uuid4().hex[:8]}")
     observed = batch.observe(obs, F.count(F.lit(1)).alias("rows"))
     _writer(_balanced(observed, part), target, part, "append").save(target.path)
-    return int(obs.get["rows"])
+    rows = int(obs.get["rows"])
+    log.info("appended %d rows to %s", rows, target.path)
+    return rows
 
 
 def reload(df: DataFrame, target: Target, spark: SparkSession | None = None) -> int:

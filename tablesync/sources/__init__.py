@@ -1,7 +1,7 @@
 """Sources: relational reads over JDBC, landed files, document exports and lake discovery."""
 
 from tablesync.sources.discovery import discover
-from tablesync.sources.files import read_documents, read_files
+from tablesync.sources.files import quarantine, read_documents, read_files
 from tablesync.sources.jdbc import (
     bucket_predicates,
     query_bounds,
@@ -14,6 +14,7 @@ from tablesync.sources.jdbc import (
 __all__ = [
     "bucket_predicates",
     "discover",
+    "quarantine",
     "query_bounds",
     "read_by_hash",
     "read_by_range",

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StringType, StructType
 
@@ -11,6 +14,7 @@ from tablesync.session import prepare
 #: Timestamp text with microseconds and offset, so text formats keep full precision.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 CORRUPT = "_corrupt_record"
+log = logging.getLogger("tablesync.sources")
 
 
 def read_files(
@@ -72,3 +76,12 @@ def read_documents(
     opts = {"timestampFormat": TIMESTAMP_FORMAT}
     opts.update(options or {})
     return spark.read.format(format).schema(schema).options(**opts).load(path)
+
+
+def quarantine(rejected: DataFrame, path: str) -> int:
+    """Append rejected records (with their file names) to the quarantine table; returns how many."""
+    obs = Observation(f"quarantine_{uuid.uuid4().hex[:8]}")
+    rejected.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+    n = int(obs.get["rows"])
+    log.info("quarantined %d unparseable records into %s", n, path)
+    return n
