@@ -50,6 +50,10 @@ def _seconds(period: str) -> int:
     return int(amount) * {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit]
 
 
+#: Periods per chunk in the first level of island detection (one day of 1-minute periods).
+CHUNK_PERIODS = 1440
+
+
 def incidents(
     series: DataFrame,
     keys: Sequence[str],
@@ -59,28 +63,53 @@ def incidents(
     threshold: float,
     min_periods: int = 1,
     time: str = "period_start",
+    chunk_periods: int = CHUNK_PERIODS,
 ) -> DataFrame:
     """Maximal runs of adjacent breaching periods lasting at least ``min_periods``.
 
     A period with no value, or one that does not breach, ends a run. Runs are found as islands:
     for breaching periods of one series, ``period index - row number`` is constant within a run.
-    Returns ``keys..., start, end (last start + period), periods, peak``.
+    The numbering runs inside fixed chunks of ``chunk_periods`` periods, so no task holds more
+    than one chunk of one series however long or hot the series is; runs that touch a chunk edge
+    are then joined across edges with the same island rule over those edge runs only (at most two
+    per chunk). Returns ``keys..., start, end (last start + period), periods, peak``.
     """
     seconds = _seconds(period)
     v = F.col(value)
     breach = {">": v > threshold, ">=": v >= threshold, "<": v < threshold, "<=": v <= threshold}[comparison]
-    hits = series.where(breach).select(*keys, F.col(time).alias("start_of"), v.alias("v"))
-    idx = (F.unix_seconds(F.col("start_of")) / F.lit(seconds)).cast("long")
-    w = Window.partitionBy(*keys).orderBy("start_of")
-    islands = hits.withColumn("__island", idx - F.row_number().over(w))
-    runs = islands.groupBy(*keys, "__island").agg(
-        F.min("start_of").alias("start"),
-        F.max("start_of").alias("__last"),
-        F.count(F.lit(1)).alias("periods"),
-        (F.max("v") if comparison.startswith(">") else F.min("v")).alias("peak"),
+    peak = F.max if comparison.startswith(">") else F.min
+    idx = (F.unix_seconds(F.col(time)) / F.lit(seconds)).cast("long")
+    hits = series.where(breach).select(*keys, idx.alias("__i"), v.alias("v")).withColumn(
+        "__chunk", F.floor(F.col("__i") / F.lit(chunk_periods)))
+    w = Window.partitionBy(*keys, "__chunk").orderBy("__i")
+    pieces = (
+        hits.withColumn("__island", F.col("__i") - F.row_number().over(w))
+        .groupBy(*keys, "__chunk", "__island")
+        .agg(F.min("__i").alias("lo"), F.max("__i").alias("hi"), F.count(F.lit(1)).alias("periods"),
+             peak("v").alias("peak"))
+    )
+    chunk_lo = F.col("__chunk") * F.lit(chunk_periods)
+    edge = (F.col("lo") == chunk_lo) | (F.col("hi") == chunk_lo + F.lit(chunk_periods - 1))
+    inner = pieces.where(~edge).select(*keys, "lo", "hi", "periods", "peak")
+    edges = pieces.where(edge)
+    # Edge pieces of consecutive chunks belong to one run when the next starts right after the last.
+    ew = Window.partitionBy(*keys).orderBy("lo")
+    starts_run = F.coalesce(F.lag("hi").over(ew) + 1 != F.col("lo"), F.lit(True)).cast("int")
+    joined = (
+        edges.withColumn("__run", F.sum(starts_run).over(ew.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*keys, "__run")
+        .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("periods").alias("periods"),
+             peak("peak").alias("peak"))
+        .select(*keys, "lo", "hi", "periods", "peak")
     )
+    runs = inner.unionByName(joined)
+
+    def to_ts(c):
+        return F.timestamp_seconds(c * F.lit(seconds))
+
     return runs.where(F.col("periods") >= min_periods).select(
-        *keys, "start", (F.col("__last") + F.expr(f"INTERVAL {seconds} SECONDS")).alias("end"), "periods", "peak"
+        *keys, to_ts(F.col("lo")).alias("start"), to_ts(F.col("hi") + 1).alias("end"),
+        F.col("periods").cast("long").alias("periods"), "peak",
     )
 
 

@@ -149,16 +149,47 @@ def successful_loads(ledger: DataFrame) -> DataFrame:
     return clean_ledger(ledger).where((F.col("status") == "success") & F.col("seconds").isNotNull())
 
 
+def lookback_stats(
+    df: DataFrame, key: str, order: list[str], value: str, n: int, chunk: Column
+) -> DataFrame:
+    """Count, mean and sample deviation of ``value`` over the ``n`` rows before each row of its key.
+
+    Rows are numbered per key in ``order`` without ever holding a whole key in one task: they are
+    numbered inside chunks (``chunk``, for example the day), and each chunk's starting offset comes
+    from a running sum over per-chunk counts. A chunk then only needs the ``n`` rows just before
+    its offset, which are found by an equi-join on ``(key, offset // n)`` buckets, so each row is
+    copied at most ``n`` times. The window runs per (key, chunk).
+    """
+    base = df.withColumn("__chunk", chunk)
+    counts = base.groupBy(key, "__chunk").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(key).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("__off", F.coalesce(F.sum("__n").over(before), F.lit(0)))
+    numbered = base.join(offsets.select(key, "__chunk", "__off"), [key, "__chunk"]).withColumn(
+        "__i", F.col("__off") + F.row_number().over(Window.partitionBy(key, "__chunk").orderBy(*order)) - 1
+    )
+    starts = offsets.select(key, F.col("__chunk").alias("__target"), F.col("__off").alias("__start"),
+                            F.floor(F.col("__off") / F.lit(n)).alias("__b"))
+    candidates = numbered.select(key, "__i", value, F.explode(F.array(
+        F.floor(F.col("__i") / F.lit(n)), F.floor(F.col("__i") / F.lit(n)) + 1)).alias("__b"))
+    carry = (candidates.join(starts, [key, "__b"])
+             .where((F.col("__start") > F.col("__i")) & (F.col("__start") - F.lit(n) <= F.col("__i")))
+             .select(key, F.col("__target").alias("__chunk"), "__i", value, F.lit(True).alias("__carry")))
+    mine = numbered.withColumn("__carry", F.lit(False))
+    both = mine.unionByName(carry, allowMissingColumns=True)
+    w = Window.partitionBy(key, "__chunk").orderBy("__i").rowsBetween(-n, -1)
+    stats = both.select(
+        "*",
+        F.count(value).over(w).cast("int").alias("prev_n"),
+        F.avg(value).over(w).alias("mean_prev"),
+        F.stddev_samp(value).over(w).alias("std_prev"),
+    )
+    return stats.where(~F.col("__carry")).drop("__chunk", "__off", "__i", "__carry")
+
+
 def runtime_anomalies(ledger: DataFrame, n: int = 7, k: float = 3.0) -> DataFrame:
     """Loads whose duration is more than ``k`` standard deviations from the table's previous ``n`` loads."""
-    rows = successful_loads(ledger)
-    w = Window.partitionBy("table_name").orderBy("started_at", "log_id").rowsBetween(-n, -1)
-    out = rows.select(
-        "log_id", "table_name", "run_date", "seconds",
-        F.count("seconds").over(w).cast("int").alias("prev_n"),
-        F.avg("seconds").over(w).alias("mean_prev"),
-        F.stddev_samp("seconds").over(w).alias("std_prev"),
-    )
+    rows = successful_loads(ledger).select("log_id", "table_name", "run_date", "started_at", "seconds")
+    out = lookback_stats(rows, "table_name", ["started_at", "log_id"], "seconds", n, F.to_date("started_at"))
     anomaly = (
         (F.col("prev_n") == n) & (F.col("std_prev") > 0)
         & (F.abs(F.col("seconds") - F.col("mean_prev")) > F.lit(k) * F.col("std_prev"))

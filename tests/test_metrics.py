@@ -54,3 +54,16 @@ def test_billed_bytes_hourly_sum(spark):
             pt("warehouse/billed_bytes", "p", 70, 1e9)]
     got = [(r.hour, r.billed_bytes) for r in metrics.billed_bytes(spark.createDataFrame(rows, PTS)).collect()]
     assert got == [(N0, 1.1e9)]
+
+
+def test_incidents_join_runs_across_chunk_edges(spark):
+    # Made-up series: runs that cross, start at and end at chunk edges of 4 periods.
+    breaching = [1, 2, 3, 4, 5, 6, 7, 8, 9, 12, 15, 16, 20, 21, 22, 23]
+    rows = [("m", "s", T0 + dt.timedelta(minutes=5 * i), 500.0 + i) for i in range(26)
+            if i in breaching] + [("m", "s", T0 + dt.timedelta(minutes=5 * i), 1.0) for i in (0, 10, 11, 13, 14, 17)]
+    df = spark.createDataFrame(rows, "metric_type string, resource_id string, period_start timestamp, max_value double")
+    small = metrics.incidents(df, ["resource_id"], "max_value", "5 minutes", ">", 300.0, 1, chunk_periods=4)
+    whole = metrics.incidents(df, ["resource_id"], "max_value", "5 minutes", ">", 300.0, 1, chunk_periods=10_000)
+    got = sorted((r.start, r.periods, r.peak) for r in small.collect())
+    assert got == sorted((r.start, r.periods, r.peak) for r in whole.collect())
+    assert [(p, k) for _, p, k in got] == [(9, 509.0), (1, 512.0), (2, 516.0), (4, 523.0)]

@@ -107,3 +107,29 @@ def test_runtime_model_learns_size_and_flags_held_out_outliers(spark):
     assert flagged == {("BIG", 8)}
     normal = [r for r in scored if not r.is_anomaly]
     assert all(abs(r.expected_seconds - r.seconds) / r.seconds < 0.1 for r in normal)
+
+
+def test_lookback_across_chunks_matches_plain_window(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rnd = random.Random(3)
+    # Made-up ledger of one hot table: many loads on some days, none on others, ties in start time.
+    rows = []
+    for i in range(400):
+        day = rnd.choice([0, 0, 0, 1, 5, 6, 6, 9])
+        rows.append(log(i, day, "HOT", float(rnd.randint(1, 50)), 10, "success"))
+    df = spark.createDataFrame(rows, LOG).withColumn("started_at", F.date_trunc("hour", "started_at"))
+    got = runs.lookback_stats(df, "table_name", ["started_at", "log_id"], "seconds", 7, F.to_date("started_at"))
+    w = Window.partitionBy("table_name").orderBy("started_at", "log_id").rowsBetween(-7, -1)
+    want = df.select("log_id", F.count("seconds").over(w).alias("n"), F.avg("seconds").over(w).alias("m"),
+                     F.stddev_samp("seconds").over(w).alias("s"))
+    a = {r.log_id: (r.prev_n, r.mean_prev, r.std_prev) for r in got.collect()}
+    b = {r.log_id: (r.n, r.m, r.s) for r in want.collect()}
+    assert a.keys() == b.keys()
+    for key in a:
+        assert a[key][0] == b[key][0]
+        for x, y in zip(a[key][1:], b[key][1:]):
+            assert (x is None and y is None) or abs(x - y) < 1e-9
