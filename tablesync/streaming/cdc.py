@@ -99,7 +99,7 @@ def replicate(
 
 
 def read_replica(spark: SparkSession, replica_root: str, tables: Sequence[str]) -> DataFrame | None:
-    """All listed replicas as one table, contract columns only (bucket and event id dropped)."""
+    """All listed replicas as one table, without the bucket and event id used for merging."""
     parts = [try_table(spark, f"{replica_root}/{t.lower()}") for t in tables]
     parts = [p for p in parts if p is not None]
     if not parts:

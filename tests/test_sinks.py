@@ -131,3 +131,11 @@ def test_clustered_files_are_sorted(spark, scratch):
                 tbl = pq.read_table(f"{t.path}/{day}/{f}").to_pylist()
                 keys = [(r["acct"], r["id"]) for r in tbl]
                 assert keys == sorted(keys)
+
+
+def test_day_partitions_prune_on_read(spark, scratch):
+    t = Target(path=f"{scratch}/t", partition=("c", "day"))
+    append(rows(spark, [(1, 1, 1, 5, "a"), (2, 1, 2, 5, "b"), (3, 1, 3, 5, "c")]), t)
+    pruned = read_target(spark, t, since=dt.date(2024, 6, 2))
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(p_day" in plan and ids(pruned) == [2, 3]
