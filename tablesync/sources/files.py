@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StringType, StructType
 
-from tablesync.session import prepare
+from tablesync.session import materialize, prepare
 
 #: Timestamp text with microseconds and offset, so text formats keep full precision.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -49,15 +49,17 @@ def read_files(
         )
         return good, bad
     if fmt == "csv":
+        # Spark cannot filter raw CSV on the corrupt-record column alone, so the parsed rows are
+        # saved once below the checkpoint folder and split from there.
         wide = StructType(list(schema.fields) + [StructField(CORRUPT, StringType(), True)])
         raw = (
             spark.read.format(fmt).schema(wide).options(**opts)
             .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
             .load(path).select("*", file_name)
         )
-        good = raw.where(F.col(CORRUPT).isNull()).select(*[f"`{f.name}`" for f in schema.fields], "file_name")
-        bad = raw.where(F.col(CORRUPT).isNotNull()).select("file_name", F.col(CORRUPT).alias("record"), *[
-            f"`{f.name}`" for f in schema.fields[:1]]).select("file_name", "record")
+        parsed = materialize(raw, spark, "csv-parsed")
+        good = parsed.where(F.col(CORRUPT).isNull()).select(*[f"`{f.name}`" for f in schema.fields], "file_name")
+        bad = parsed.where(F.col(CORRUPT).isNotNull()).select("file_name", F.col(CORRUPT).alias("record"))
         return good, bad
     df = spark.read.format(fmt).schema(schema).options(**(options or {})).load(path)
     empty = df.select(file_name, F.lit(None).cast("string").alias("record")).where(F.lit(False))

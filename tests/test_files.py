@@ -42,3 +42,15 @@ def test_discover_catalogues_datasets(spark, scratch):
     assert set(got) == {"alpha", "beta"}
     assert got["alpha"].row_count == 10 and got["alpha"].file_count == 3
     assert [(c.name, c.type) for c in got["beta"].columns] == [("s", "string"), ("d", "double")]
+
+
+def test_read_files_csv_sets_bad_lines_apart(spark, scratch):
+    feed = f"{scratch}/csv"
+    os.makedirs(feed)
+    with open(f"{feed}/f1.csv", "w") as f:
+        # The third line is made up to be malformed (a text value in a numeric column).
+        f.write("id,name\n1,a\n2,b\nnot-a-number,c\n")
+    schema = _parse_datatype_string("id bigint, name string")
+    rows, bad = read_files(spark, feed, "csv", schema, {"header": "true"})
+    assert sorted((r.id, r.name, r.file_name) for r in rows.collect()) == [(1, "a", "f1.csv"), (2, "b", "f1.csv")]
+    assert [(r.file_name, r.record) for r in bad.collect()] == [("f1.csv", "not-a-number,c")]
