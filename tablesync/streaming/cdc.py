@@ -37,24 +37,37 @@ def _batch_state(changes: DataFrame) -> DataFrame:
 
 
 def merge_batch(
-    spark: SparkSession, batch: DataFrame, replica_path: str, stage_path: str, buckets: int
+    spark: SparkSession, batch: DataFrame, replica_root: str, stage_path: str, buckets: int,
+    tables: Sequence[str] | None = None,
 ) -> None:
-    """Merge one batch of applicable changes of one table into its bucketed replica."""
+    """Merge one batch of applicable changes into the bucketed replicas ``replica_root/<table>``.
+
+    All tables of the batch are merged in one aggregation: the touched (table, bucket) pairs are
+    listed (at most tables x buckets values), only those buckets of the current replicas are read,
+    the merged buckets are staged once, and each table then publishes its buckets with a dynamic
+    partition overwrite.
+    """
     new = _batch_state(batch).withColumn("bucket", F.pmod(F.xxhash64("pk"), F.lit(buckets)).cast("int"))
-    touched = [r[0] for r in new.select("bucket").distinct().collect()]
+    touched: dict[str, list[int]] = {}
+    for row in new.select("source_table", "bucket").distinct().collect():
+        touched.setdefault(row[0], []).append(row[1])
+    if tables is not None:
+        touched = {t: b for t, b in touched.items() if t in tables}
     if not touched:
         return
-    existing = try_table(spark, replica_path)
     both = new
-    if existing is not None:
-        old = existing.where(F.col("bucket").isin(touched)).select(*REPLICA_COLUMNS, "bucket")
-        both = old.unionByName(new)
+    for name, bucket_ids in touched.items():
+        existing = try_table(spark, f"{replica_root}/{name.lower()}")
+        if existing is not None:
+            old = existing.where(F.col("bucket").isin(bucket_ids)).select(*REPLICA_COLUMNS, "bucket")
+            both = both.unionByName(old)
     merged = latest(both, ["source_table", "pk"], cdc.position(),
                     [c for c in (*REPLICA_COLUMNS, "bucket") if c not in ("source_table", "pk")])
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(stage_path)
-    staged = spark.read.parquet(stage_path)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
-     .parquet(replica_path))
+    merged.write.mode("overwrite").partitionBy("source_table", "bucket").parquet(stage_path)
+    for name in touched:
+        staged = spark.read.parquet(stage_path).where(F.col("source_table") == name)
+        (staged.select(*REPLICA_COLUMNS, "bucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{replica_root}/{name.lower()}"))
     # The staged copy was written by this batch and is no longer needed once published.
     jpath = spark._jvm.org.apache.hadoop.fs.Path(stage_path)
     jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
@@ -86,10 +99,7 @@ def replicate(
             applicable, quarantined = cdc.split_unsupported(batch)
             (quarantined.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine_path))
-            for name in tables:
-                rows = applicable.where(F.col("source_table") == name)
-                merge_batch(spark, rows, f"{replica_root}/{name.lower()}",
-                            f"{checkpoint}/stage/{name.lower()}/batch={batch_id}", buckets)
+            merge_batch(spark, applicable, replica_root, f"{checkpoint}/stage/batch={batch_id}", buckets, tables)
         finally:
             batch.unpersist()
 

@@ -133,3 +133,18 @@ def test_lookback_across_chunks_matches_plain_window(spark):
         assert a[key][0] == b[key][0]
         for x, y in zip(a[key][1:], b[key][1:]):
             assert (x is None and y is None) or abs(x - y) < 1e-9
+
+
+def test_daily_run_summary_writes_one_document_per_run(spark, data_root):
+    import glob
+    import json
+
+    from tablesync.jobs import runs as run_jobs
+
+    root = f"{data_root}/sf0.001"
+    out = run_jobs.daily_run_summary(spark, root)
+    n_runs = out.count()
+    base = spark.sparkContext.getCheckpointDir()
+    docs = [p for p in glob.glob(f"{base.replace('file:', '')}/tablesync-work/run-summaries-*/dag_id=*/run_id=*/*.json")]
+    lines = [json.loads(line) for p in docs for line in open(p) if line.strip()]
+    assert len(lines) >= n_runs and all("execution_date" in d and "generated_at" in d and "states" in d for d in lines)

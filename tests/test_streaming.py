@@ -47,9 +47,9 @@ def test_replayed_batch_changes_nothing(spark, data_root, scratch):
         (F.col("source_table") == "MOVEMENTS") & F.col("pk").isNotNull() & F.col("op").isin("INSERT", "UPDATE", "DELETE"))
     path = f"{scratch}/replica"
     cdc_stream.merge_batch(spark, changes, path, f"{scratch}/stage1", 4)
-    first = rows_of(spark.read.parquet(path))
+    first = rows_of(spark.read.parquet(f"{path}/movements"))
     cdc_stream.merge_batch(spark, changes, path, f"{scratch}/stage2", 4)
-    assert rows_of(spark.read.parquet(path)) == first
+    assert rows_of(spark.read.parquet(f"{path}/movements")) == first
 
 
 def test_archive_removes_redeliveries(spark, data_root, scratch):
