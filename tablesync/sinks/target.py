@@ -17,13 +17,16 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import json
 import logging
+import time
 import uuid
 import warnings
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablesync.functions.names import resolve_column, type_name
 from tablesync.session import prepare, work_dir
@@ -79,6 +82,53 @@ def partition_column(df: DataFrame, target: Target) -> tuple[DataFrame, str | No
     return df.withColumn(name, derived), name, actual
 
 
+#: Folder inside a target holding its schema after each write (ignored by readers: leading "_").
+SCHEMA_DIR = "_tablesync_schema"
+
+
+def _fs(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+
+
+def recorded_schema(spark: SparkSession, target: Target) -> StructType | None:
+    """The data schema recorded by the latest write, or None when the target has no record.
+
+    Reading with it avoids merging the footers of every file of a large table on each load.
+    """
+    fs, jpath = _fs(spark, f"{target.path}/{SCHEMA_DIR}")
+    if not fs.exists(jpath):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.getPath().getName().endswith(".json"))
+    if not names:
+        return None
+    stream = fs.open(spark._jvm.org.apache.hadoop.fs.Path(jpath, names[-1]))
+    try:
+        text = spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return StructType.fromJson(json.loads(text))
+
+
+def record_schema(spark: SparkSession, target: Target, schema: StructType) -> None:
+    """Record the target's data schema after a write, as a new file (earlier records are kept)."""
+    data = StructType([f for f in schema.fields if f.name not in PARTITION_COLUMNS.values()])
+    name = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}.json"
+    fs, jpath = _fs(spark, f"{target.path}/{SCHEMA_DIR}/{name}")
+    out = fs.create(jpath, False)
+    try:
+        out.write(bytearray(json.dumps(data.jsonValue()).encode("utf-8")))
+    finally:
+        out.close()
+
+
+def _merged(old: StructType | None, new: StructType) -> StructType:
+    if old is None:
+        return new
+    known = {f.name.lower() for f in old.fields}
+    return StructType(list(old.fields) + [f for f in new.fields if f.name.lower() not in known])
+
+
 def read_target(
     spark: SparkSession, target: Target, columns: Sequence[str] | None = None, since: dt.date | None = None
 ) -> DataFrame | None:
@@ -93,7 +143,10 @@ def read_target(
     existing = try_table(spark, path)
     if existing is None:
         return None
-    df = spark.read.format(target.format).option("mergeSchema", "true").options(**target.options).load(path)
+    recorded = recorded_schema(spark, target)
+    reader = spark.read.format(target.format).options(**target.options)
+    reader = reader.schema(recorded) if recorded is not None else reader.option("mergeSchema", "true")
+    df = reader.load(path)
     if since is not None and target.partition is not None:
         column, kind = target.partition
         part = PARTITION_COLUMNS[kind]
@@ -173,6 +226,8 @@ def append(df: DataFrame, target: Target, spark: SparkSession | None = None, sto
     """
     spark = spark or df.sparkSession
     prepare(spark)
+    if stored is None:
+        stored = _stored_schema(spark, target)
     check_schema(df, spark, target, stored)
     batch = df
     if target.required:
@@ -185,6 +240,7 @@ def append(df: DataFrame, target: Target, spark: SparkSession | None = None, sto
     obs = Observation(f"append_{uuid.uuid4().hex[:8]}")
     observed = batch.observe(obs, F.count(F.lit(1)).alias("rows"))
     _writer(_balanced(observed, part), target, part, "append").save(target.path)
+    record_schema(spark, target, _merged(stored, df.schema))
     rows = int(obs.get["rows"])
     log.info("appended %d rows to %s", rows, target.path)
     return rows
@@ -203,6 +259,7 @@ def reload(df: DataFrame, target: Target, spark: SparkSession | None = None) ->
     obs = Observation(f"reload_{uuid.uuid4().hex[:8]}")
     observed = staged.observe(obs, F.count(F.lit(1)).alias("rows"))
     _writer(_balanced(observed, part), target, part, "overwrite").save(target.path)
+    record_schema(spark, target, df.schema)
     return int(obs.get["rows"])
 
 
@@ -310,6 +367,7 @@ def replace_span(
         # The dynamic overwrite commits all replaced days at the end of the job, or none of them.
         (_writer(_balanced(observed, part), target, part, "overwrite")
          .option("partitionOverwriteMode", "dynamic").save(target.path))
+        record_schema(spark, target, _merged(current.schema, df.schema))
         new_days = set(obs.get["days"] or [])
         drop_partitions(spark, target, sorted(old_days - new_days))
         return int(obs.get["rows"])
@@ -392,4 +450,5 @@ def write_clustered(df: DataFrame, target: Target, mode: str = "overwrite") -> i
     )
     obs = Observation(f"clustered_{uuid.uuid4().hex[:8]}")
     _writer(ordered.observe(obs, F.count(F.lit(1)).alias("rows")), target, part, mode).save(target.path)
+    record_schema(spark, target, df.schema if mode == "overwrite" else _merged(_stored_schema(spark, target), df.schema))
     return int(obs.get["rows"])

@@ -139,3 +139,14 @@ def test_day_partitions_prune_on_read(spark, scratch):
     pruned = read_target(spark, t, since=dt.date(2024, 6, 2))
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(p_day" in plan and ids(pruned) == [2, 3]
+
+
+def test_writes_record_the_schema_readers_use(spark, scratch):
+    from tablesync.sinks.target import recorded_schema
+
+    t = Target(path=f"{scratch}/t", partition=("c", "day"), allow_new_columns=True)
+    append(rows(spark, [(1, 1, 1, 5, "a")]), t)
+    append(rows(spark, [(2, 1, 2, 5, "b")]).withColumn("channel", F.lit("web")), t)
+    assert [f.name for f in recorded_schema(spark, t).fields] == ["id", "acct", "c", "v", "channel"]
+    assert read_target(spark, t).columns == ["id", "acct", "c", "v", "channel"]
+    assert sorted(os.listdir(f"{t.path}/_tablesync_schema"))[0].endswith(".json")
