@@ -149,4 +149,4 @@ def test_writes_record_the_schema_readers_use(spark, scratch):
     append(rows(spark, [(2, 1, 2, 5, "b")]).withColumn("channel", F.lit("web")), t)
     assert [f.name for f in recorded_schema(spark, t).fields] == ["id", "acct", "c", "v", "channel"]
     assert read_target(spark, t).columns == ["id", "acct", "c", "v", "channel"]
-    assert sorted(os.listdir(f"{t.path}/_tablesync_schema"))[0].endswith(".json")
+    assert any(n.endswith(".json") and not n.startswith(".") for n in os.listdir(f"{t.path}/_tablesync_schema"))
