@@ -14,8 +14,6 @@ from tablesync.operators.topk import latest
 SUMMARY_TASK = "execution_summary"
 #: Upper bound on the number of distinct tasks a DAG may define before per-run task grids are refused.
 MAX_TASKS = 10_000
-#: Upper bound on distinct run dates used to lay out per-date grids.
-MAX_RUN_DATES = 100_000
 
 
 def _bounded_list(df: DataFrame, column: str, limit: int, what: str) -> list:
@@ -215,10 +213,21 @@ def throughput_trend(ledger: DataFrame) -> DataFrame:
 
 
 def unattempted(ledger: DataFrame, specs: DataFrame) -> DataFrame:
-    """Per run date: manifest tables that no load attempted on that date, in any group."""
-    dates = _bounded_list(ledger, "run_date", MAX_RUN_DATES, "run dates")
+    """Per run date: manifest tables that no load attempted on that date, in any group.
+
+    The (run date, table) grid is laid out from the calendar span of the ledger (two scalars):
+    every manifest row expands to the days of that span, an equi-join keeps the days that are run
+    dates, and an anti-join removes what was attempted. No list of dates enters the plan and no
+    side is joined without a key.
+    """
+    lo, hi = ledger.agg(F.min("run_date"), F.max("run_date")).first()
     manifest = specs.select("group_name", F.upper(F.trim("oracle_name")).alias("table_name")).distinct()
-    grid = manifest.select(F.explode(F.array(*[F.lit(d) for d in dates])).alias("run_date"), "group_name", "table_name") \
-        if dates else manifest.select(F.lit(None).cast("date").alias("run_date"), "group_name", "table_name").where(F.lit(False))
+    if lo is None:
+        return manifest.select(F.lit(None).cast("date").alias("run_date"), "group_name", "table_name").where(F.lit(False))
+    days = F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("run_date")
+    grid = manifest.select(days, "group_name", "table_name")
+    run_dates = ledger.select("run_date").distinct()
     attempted = ledger.select("run_date", F.upper(F.trim("table_name")).alias("table_name")).distinct()
-    return grid.join(attempted, ["run_date", "table_name"], "left_anti").select("run_date", "group_name", "table_name")
+    return (grid.join(run_dates, "run_date")
+            .join(attempted, ["run_date", "table_name"], "left_anti")
+            .select("run_date", "group_name", "table_name"))
