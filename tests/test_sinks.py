@@ -150,3 +150,24 @@ def test_writes_record_the_schema_readers_use(spark, scratch):
     assert [f.name for f in recorded_schema(spark, t).fields] == ["id", "acct", "c", "v", "channel"]
     assert read_target(spark, t).columns == ["id", "acct", "c", "v", "channel"]
     assert any(n.endswith(".json") and not n.startswith(".") for n in os.listdir(f"{t.path}/_tablesync_schema"))
+
+
+def test_expire_month_partitions_rewrites_only_the_cutoff_month(spark, scratch):
+    t = Target(path=f"{scratch}/m", partition=("c", "month"))
+    data = spark.createDataFrame(
+        [(1, 1, dt.datetime(2024, 4, 30, tzinfo=UTC), "old"), (2, 1, dt.datetime(2024, 5, 10, tzinfo=UTC), "cut"),
+         (3, 1, dt.datetime(2024, 5, 25, tzinfo=UTC), "kept"), (4, 1, dt.datetime(2024, 6, 2, tzinfo=UTC), "new"),
+         (5, 1, None, "null")], SCHEMA)
+    append(data, t)
+    dropped = expire(spark, t, "c", 30, dt.date(2024, 6, 21))
+    assert dropped == [dt.date(2024, 4, 1)]
+    assert ids(read_target(spark, t)) == [3, 4, 5]
+    assert folders(t.path) == ["p_month=2024-05-01", "p_month=2024-06-01", "p_month=__HIVE_DEFAULT_PARTITION__"]
+
+
+def test_replace_span_on_unpartitioned_target(spark, scratch):
+    t = Target(path=f"{scratch}/u")
+    append(rows(spark, [(1, 1, 1, 5, "a"), (2, 1, 2, 5, "b"), (3, 1, None, 0, "n")]), t)
+    for _ in range(2):
+        replace_span(rows(spark, [(2, 1, 2, 6, "b2"), (4, 1, 3, 1, "d")]), t, "c", dt.date(2024, 6, 2))
+        assert {r.id: r.v for r in read_target(spark, t).collect()} == {1: "a", 2: "b2", 3: "n", 4: "d"}
