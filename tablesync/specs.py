@@ -23,7 +23,9 @@ class JdbcSource:
     user: str | None = None
     password: str | None = None
     fetch_size: int = 10_000
-    connect_timeout_s: int = 120
+    #: Statement timeout in seconds (``queryTimeout``); connection timeouts are driver properties
+    #: and go in ``options`` (for example ``oracle.net.CONNECT_TIMEOUT``).
+    query_timeout_s: int | None = 12 * 3600
     options: Mapping[str, str] = dataclasses.field(default_factory=dict)
     #: Spark types to cast columns to after reading, for sources that cannot hold some values
     #: natively (for example NaN doubles kept as text by a database without NaN support).
@@ -31,6 +33,8 @@ class JdbcSource:
 
     def properties(self) -> dict[str, str]:
         props = {"fetchsize": str(self.fetch_size)}
+        if self.query_timeout_s is not None:
+            props["queryTimeout"] = str(self.query_timeout_s)
         if self.driver:
             props["driver"] = self.driver
         if self.user is not None:
