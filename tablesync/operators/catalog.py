@@ -273,3 +273,25 @@ def manifest_problems(specs: DataFrame, columns: DataFrame) -> DataFrame:
     return joined.select(
         "group_name", "oracle_name", "bq_name", problems.alias("problems"), (F.size(problems) == 0).alias("valid")
     )
+
+
+def key_lookup(columns: DataFrame, constraints: DataFrame, cons_columns: DataFrame):
+    """A function from a manifest entry to its table's first primary-key column (or None).
+
+    The catalog's keys are gathered once: one row per catalogued table, which is metadata bounded
+    by the number of source tables, not by data.
+    """
+    keys = {
+        (r.owner.upper(), r.table_name.upper()): r.first_column
+        for r in primary_keys(columns, constraints, cons_columns).where(F.col("first_column").isNotNull()).collect()
+    }
+    return lambda spec: keys.get((spec.owner, spec.table))
+
+
+def size_lookup(columns: DataFrame, statistics: DataFrame):
+    """A function from a manifest entry to its table's row estimate (or None), gathered once."""
+    sizes = {
+        (r.owner.upper(), r.table_name.upper()): r.num_rows
+        for r in size_tiers(columns, statistics).where(F.col("num_rows").isNotNull()).collect()
+    }
+    return lambda spec: sizes.get((spec.owner, spec.table))
