@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablesync.operators import cdc
 from tablesync.operators.topk import latest
 from tablesync.session import prepare
+from tablesync.streaming.metrics import as_instant
 from tablesync.tables import try_table
 
 REPLICA_COLUMNS = ("source_table", "pk", "op", "commit_ts", "seq", "event_uuid", "arrival_ts", "account_no", "amount",
@@ -129,7 +130,7 @@ def archive(
     ``event_uuid``; the file sink and checkpoint make a restart neither lose nor repeat events.
     """
     prepare(changes.sparkSession)
-    deduped = changes.withWatermark("arrival_ts", lateness).dropDuplicatesWithinWatermark(["event_uuid"])
+    deduped = as_instant(changes, "arrival_ts").withWatermark("arrival_ts", lateness).dropDuplicatesWithinWatermark(["event_uuid"])
     out = deduped.withColumn("p_day", F.to_date("commit_ts"))
     writer = (out.writeStream.format("parquet").outputMode("append").partitionBy("p_day")
               .option("checkpointLocation", checkpoint))

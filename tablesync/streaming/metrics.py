@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import TimestampNTZType
 
 from tablesync.session import prepare
 
@@ -22,10 +23,21 @@ INCIDENT_SCHEMA = "resource_id string, start timestamp, end timestamp, periods l
 RUN_STATE_SCHEMA = "run_start timestamp, last_period timestamp, periods long, peak double, seen timestamp"
 
 
+def as_instant(df: DataFrame, column: str) -> DataFrame:
+    """Event-time watermarks need ``timestamp``; a ``timestamp_ntz`` column is read as UTC wall time.
+
+    The cast interprets wall time in the session time zone, which ``prepare`` sets to UTC.
+    """
+    if isinstance(df.schema[column].dataType, TimestampNTZType):
+        prepare(df.sparkSession)
+        return df.withColumn(column, F.col(column).cast("timestamp"))
+    return df
+
+
 def rollup(points: DataFrame, period: str = "5 minutes", lateness: str = "3 hours") -> DataFrame:
     """Streaming per-series maxima per epoch-aligned period; points later than ``lateness`` may be dropped."""
     return (
-        points.where(F.col("value").isNotNull())
+        as_instant(points, "ts").where(F.col("value").isNotNull())
         .withWatermark("ts", lateness)
         .groupBy("metric_type", "resource_id", F.window("ts", period))
         .agg(F.max("value").alias("max_value"))

@@ -109,3 +109,18 @@ def test_incident_stream_equals_batch_incidents(spark, scratch):
     want = metrics.incidents(metrics.align(df, "5 minutes"), ["resource_id"], "max_value", "5 minutes", ">", 300.0, 2)
     assert rows_of(got) == rows_of(want)
     assert got.count() == 6
+
+
+def test_rollup_accepts_wall_clock_timestamps(spark, scratch):
+    import datetime as dt
+
+    # Made-up points with timestamp_ntz event times.
+    rows = [("m", "r", "eu", dt.datetime(2024, 6, 1, 0, m), float(m)) for m in range(0, 30, 3)]
+    df = spark.createDataFrame(rows, "metric_type string, resource_id string, location string, ts timestamp_ntz, "
+                                     "value double")
+    df.coalesce(1).write.parquet(f"{scratch}/src/0")
+    sink, ck = f"{scratch}/out", f"{scratch}/ck"
+    metric_stream.start_rollup(_stream(spark, f"{scratch}/src", df.schema), sink, ck).awaitTermination()
+    metric_stream.close_rollup(spark, ck, sink)
+    got = sorted((r.period_start.minute, r.max_value) for r in metric_stream.read_closed(spark, sink, metric_stream.ROLLUP_SCHEMA).collect())
+    assert got == [(0, 3.0), (5, 9.0), (10, 12.0), (15, 18.0), (20, 24.0), (25, 27.0)]
