@@ -10,6 +10,7 @@ replica, and deletes stay as tombstones so a late older update cannot revive a k
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,17 +122,53 @@ def read_replica(spark: SparkSession, replica_root: str, tables: Sequence[str])
     return df.select("source_table", "pk", "op", "commit_ts", "seq", *cdc.PAYLOAD, "is_deleted")
 
 
+def _seconds(interval: str) -> int:
+    amount, unit = interval.split()
+    return int(amount) * {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.lower().rstrip("s")]
+
+
 def archive(
     changes: DataFrame, path: str, checkpoint: str, lateness: str = "24 hours", trigger: dict | None = None
 ) -> StreamingQuery:
     """Start the change-log stream: every event once, appended as files partitioned by commit day.
 
-    Redeliveries within ``lateness`` of arrival time are removed by streaming de-duplication on
-    ``event_uuid``; the file sink and checkpoint make a restart neither lose nor repeat events.
+    Each micro-batch keeps the earliest delivery of every event it holds, then drops events whose
+    first archived copy arrived within ``lateness`` before this one. Archived event ids and
+    arrivals are kept in a ``seen`` table partitioned by arrival day, so that check reads only the
+    days within the lateness window. Both tables are written per micro-batch with dynamic
+    partition overwrite on ``batch_id``, so a replayed batch rewrites exactly what it wrote before:
+    a restart neither loses nor repeats events.
     """
-    prepare(changes.sparkSession)
-    deduped = as_instant(changes, "arrival_ts").withWatermark("arrival_ts", lateness).dropDuplicatesWithinWatermark(["event_uuid"])
-    out = deduped.withColumn("p_day", F.to_date("commit_ts"))
-    writer = (out.writeStream.format("parquet").outputMode("append").partitionBy("p_day")
-              .option("checkpointLocation", checkpoint))
-    return writer.trigger(**(trigger or {"availableNow": True})).start(path)
+    spark = changes.sparkSession
+    prepare(spark)
+    window_s = _seconds(lateness)
+    seen_path = f"{checkpoint}/seen"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        firsts = cdc.first_deliveries(as_instant(batch, "arrival_ts")).persist()
+        try:
+            earliest = firsts.agg(F.min("arrival_ts")).first()[0]
+            if earliest is None:
+                return
+            seen = try_table(spark, seen_path)
+            fresh = firsts
+            if seen is not None:
+                since = (earliest - dt.timedelta(seconds=window_s)).date()
+                recent = (seen.where((F.col("p_arrival") >= F.lit(since)) & (F.col("batch_id") < batch_id))
+                          .groupBy("event_uuid").agg(F.max("arrival_ts").alias("__prev")))
+                gap = F.unix_micros("arrival_ts") - F.unix_micros("__prev")
+                fresh = (firsts.join(recent, "event_uuid", "left")
+                         .where(F.col("__prev").isNull() | (gap > F.lit(window_s * 1_000_000)))
+                         .drop("__prev"))
+            fresh = fresh.withColumn("batch_id", F.lit(batch_id))
+            (fresh.withColumn("p_day", F.to_date("commit_ts")).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("p_day", "batch_id").parquet(path))
+            (spark.read.parquet(path).where(F.col("batch_id") == batch_id)
+             .select("event_uuid", "arrival_ts", F.to_date("arrival_ts").alias("p_arrival"), "batch_id")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("p_arrival", "batch_id").parquet(seen_path))
+        finally:
+            firsts.unpersist()
+
+    writer = changes.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint}/stream")
+    return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -124,3 +124,36 @@ def test_rollup_accepts_wall_clock_timestamps(spark, scratch):
     metric_stream.close_rollup(spark, ck, sink)
     got = sorted((r.period_start.minute, r.max_value) for r in metric_stream.read_closed(spark, sink, metric_stream.ROLLUP_SCHEMA).collect())
     assert got == [(0, 3.0), (5, 9.0), (10, 12.0), (15, 18.0), (20, 24.0), (25, 27.0)]
+
+
+def test_archive_lateness_and_restart(spark, scratch):
+    import datetime as dt
+    from decimal import Decimal
+
+    t0 = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
+    schema = ("event_uuid string, source_schema string, source_table string, op string, pk long, commit_ts timestamp, "
+              "seq long, arrival_ts timestamp, read_method string, account_no long, amount decimal(28,9), "
+              "status string, note string")
+
+    def ev(uuid, hours):
+        return (uuid, "CRM", "MOVEMENTS", "UPDATE", 1, t0, 1, t0 + dt.timedelta(hours=hours), "log", 1, Decimal("1"),
+                "A", None)
+
+    # Made-up deliveries: "a" again after 1 hour and after 25 hours; "b" twice in one file.
+    first = spark.createDataFrame([ev("a", 0), ev("b", 2), ev("b", 1)], schema)
+    second = spark.createDataFrame([ev("a", 1), ev("a", 25), ev("c", 3)], schema)
+    src, out, ck = f"{scratch}/src", f"{scratch}/log", f"{scratch}/ck"
+    first.coalesce(1).write.parquet(f"{src}/0")
+    cdc_stream.archive(_stream(spark, src, first.schema), out, ck).awaitTermination()
+    second.coalesce(1).write.parquet(f"{src}/1")
+    cdc_stream.archive(_stream(spark, src, first.schema), out, ck).awaitTermination()   # restart
+    got = sorted((r.event_uuid, r.arrival_ts.hour + 24 * (r.arrival_ts.day - 1)) for r in spark.read.parquet(out).collect())
+    # The batch's earliest copy of "a" (1 hour) is within the lateness of the archived one, so the
+    # event is not archived again; "b" keeps its earliest delivery.
+    assert got == [("a", 0), ("b", 1), ("c", 3)]
+    late = spark.createDataFrame([ev("a", 30)], schema)
+    late.coalesce(1).write.parquet(f"{src}/2")
+    cdc_stream.archive(_stream(spark, src, first.schema), out, ck).awaitTermination()
+    got = sorted((r.event_uuid, r.arrival_ts.hour + 24 * (r.arrival_ts.day - 1)) for r in spark.read.parquet(out).collect())
+    # A copy more than 24 hours after the archived one may be archived again.
+    assert got == [("a", 0), ("a", 30), ("b", 1), ("c", 3)]
