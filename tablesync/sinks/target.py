@@ -217,12 +217,15 @@ def _stage(spark: SparkSession, df: DataFrame, label: str, part: str | None = No
     return spark.read.parquet(path), path
 
 
-def append(df: DataFrame, target: Target, spark: SparkSession | None = None, stored=None) -> int:
+def append(df: DataFrame, target: Target, spark: SparkSession | None = None, stored=None,
+           writers: int | None = None) -> int:
     """Append ``df`` to the target; returns the number of rows appended.
 
     Duplicates are kept. The count is observed during the write itself, so the batch is read
     once. When the target declares required columns, the batch is staged and checked first: a
-    NULL in a required column refuses the whole batch unless relaxation is allowed.
+    NULL in a required column refuses the whole batch unless relaxation is allowed. ``writers``
+    fixes the number of write tasks (hashed by partition value when partitioned); by default
+    adaptive execution balances the files.
     """
     spark = spark or df.sparkSession
     prepare(spark)
@@ -239,7 +242,11 @@ def append(df: DataFrame, target: Target, spark: SparkSession | None = None, sto
     batch, part, _ = partition_column(batch, target)
     obs = Observation(f"append_{uuid.uuid4().hex[:8]}")
     observed = batch.observe(obs, F.count(F.lit(1)).alias("rows"))
-    _writer(_balanced(observed, part), target, part, "append").save(target.path)
+    if writers:
+        laid_out = observed.repartition(writers, *([F.col(part)] if part else []))
+    else:
+        laid_out = _balanced(observed, part)
+    _writer(laid_out, target, part, "append").save(target.path)
     record_schema(spark, target, _merged(stored, df.schema))
     rows = int(obs.get["rows"])
     log.info("appended %d rows to %s", rows, target.path)

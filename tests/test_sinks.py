@@ -171,3 +171,11 @@ def test_replace_span_on_unpartitioned_target(spark, scratch):
     for _ in range(2):
         replace_span(rows(spark, [(2, 1, 2, 6, "b2"), (4, 1, 3, 1, "d")]), t, "c", dt.date(2024, 6, 2))
         assert {r.id: r.v for r in read_target(spark, t).collect()} == {1: "a", 2: "b2", 3: "n", 4: "d"}
+
+
+def test_append_with_fixed_writers(spark, scratch):
+    t = Target(path=f"{scratch}/w")
+    data = spark.range(100).select(F.col("id"), F.lit(1).cast("long").alias("acct"),
+                                   F.lit(None).cast("timestamp").alias("c"), F.lit("x").alias("v"))
+    assert append(data, t, writers=3) == 100
+    assert len([n for n in os.listdir(t.path) if n.endswith(".parquet")]) == 3
