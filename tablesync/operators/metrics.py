@@ -123,6 +123,8 @@ class AlertRule:
     comparison: str = ">"
     min_periods: int = 1
     reduce_by: tuple[str, ...] | None = None
+    #: Series that must breach in the same period for the rule to breach (without ``reduce_by``).
+    min_series: int = 1
 
 
 #: Alert presets. Thresholds: billed bytes above 1 GB per hour, runs above 180 minutes, more than
@@ -142,6 +144,16 @@ def evaluate(points: DataFrame, rule: AlertRule) -> DataFrame:
         reduced = reduce_series(aligned, rule.reduce_by)
         return incidents(reduced, list(rule.reduce_by), "sum_value", rule.period, rule.comparison,
                          rule.threshold, rule.min_periods)
+    if rule.min_series > 1:
+        v = F.col("max_value")
+        breach = {">": v > rule.threshold, ">=": v >= rule.threshold, "<": v < rule.threshold,
+                  "<=": v <= rule.threshold}[rule.comparison]
+        worst = F.max("max_value") if rule.comparison.startswith(">") else F.min("max_value")
+        per_period = (aligned.where(breach).groupBy("metric_type", "period_start")
+                      .agg(F.count(F.lit(1)).alias("breaching"), worst.alias("worst"))
+                      .where(F.col("breaching") >= rule.min_series))
+        return incidents(per_period, ["metric_type"], "worst", rule.period, rule.comparison, rule.threshold,
+                         rule.min_periods)
     return incidents(aligned, ["resource_id"], "max_value", rule.period, rule.comparison, rule.threshold,
                      rule.min_periods)
 

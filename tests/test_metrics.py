@@ -67,3 +67,15 @@ def test_incidents_join_runs_across_chunk_edges(spark):
     got = sorted((r.start, r.periods, r.peak) for r in small.collect())
     assert got == sorted((r.start, r.periods, r.peak) for r in whole.collect())
     assert [(p, k) for _, p, k in got] == [(9, 509.0), (1, 512.0), (2, 516.0), (4, 523.0)]
+
+
+def test_rule_needing_several_breaching_series(spark):
+    rows = []
+    for m in range(4):
+        rows += [pt("stream/freshness", "a", m, 400.0 + m), pt("stream/freshness", "b", m, 500.0 if m < 3 else 10.0)]
+    df = spark.createDataFrame(rows, PTS)
+    rule = metrics.AlertRule("stream/freshness", "1 minute", 300.0, min_series=2)
+    got = [(r.metric_type, r.periods, r.peak) for r in metrics.evaluate(df, rule).collect()]
+    assert got == [("stream/freshness", 3, 500.0)]
+    lone = metrics.AlertRule("stream/freshness", "1 minute", 300.0, min_series=3)
+    assert metrics.evaluate(df, lone).count() == 0
