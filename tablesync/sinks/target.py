@@ -265,7 +265,9 @@ def reload(df: DataFrame, target: Target, spark: SparkSession | None = None) ->
     staged, part, _ = partition_column(staged, target)
     obs = Observation(f"reload_{uuid.uuid4().hex[:8]}")
     observed = staged.observe(obs, F.count(F.lit(1)).alias("rows"))
-    _writer(_balanced(observed, part), target, part, "overwrite").save(target.path)
+    # Static, whatever the session default: a reload replaces every partition, not just those it writes.
+    (_writer(_balanced(observed, part), target, part, "overwrite").option("partitionOverwriteMode", "static")
+     .save(target.path))
     record_schema(spark, target, df.schema)
     return int(obs.get["rows"])
 
@@ -456,6 +458,9 @@ def write_clustered(df: DataFrame, target: Target, mode: str = "overwrite") -> i
         *[F.col(f"`{k}`") for k in keys]
     )
     obs = Observation(f"clustered_{uuid.uuid4().hex[:8]}")
-    _writer(ordered.observe(obs, F.count(F.lit(1)).alias("rows")), target, part, mode).save(target.path)
+    writer = _writer(ordered.observe(obs, F.count(F.lit(1)).alias("rows")), target, part, mode)
+    if mode == "overwrite":
+        writer = writer.option("partitionOverwriteMode", "static")
+    writer.save(target.path)
     record_schema(spark, target, df.schema if mode == "overwrite" else _merged(_stored_schema(spark, target), df.schema))
     return int(obs.get["rows"])

@@ -179,3 +179,14 @@ def test_append_with_fixed_writers(spark, scratch):
                                    F.lit(None).cast("timestamp").alias("c"), F.lit("x").alias("v"))
     assert append(data, t, writers=3) == 100
     assert len([n for n in os.listdir(t.path) if n.endswith(".parquet")]) == 3
+
+
+def test_reload_replaces_everything_even_with_dynamic_session_default(spark, scratch):
+    t = Target(path=f"{scratch}/t", partition=("c", "day"))
+    append(rows(spark, [(1, 1, 1, 5, "a"), (2, 1, 2, 5, "b")]), t)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        reload(rows(spark, [(3, 1, 3, 5, "c")]), t)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert ids(read_target(spark, t)) == [3]
