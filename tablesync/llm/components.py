@@ -16,13 +16,13 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     logarithm of a component's size; each is a grouping and a join on nodes, so that a node with very
     many links is combined before the shuffle. Links with a null end are ignored.
     """
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     before = None
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         # Higher neighbours move to the lowest neighbour of each node.
-        links = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        links = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         # Each node and its lower neighbours move to the lowest of them.
         least = links.groupBy("a").agg(F.min("b").alias("low"))
         links = links.join(least, "a").select(

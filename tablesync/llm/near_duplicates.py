@@ -11,8 +11,8 @@ of darts depends on the length of the signature, not on the length of the text.
 coordinate with a probability equal to their similarity. Texts that agree in all coordinates of a
 band share a bucket.
 
-A bucket is never expanded to all its pairs. In each round every bucket names one random member, and
-the members of other classes are compared with it exactly, by their whole sets of shingles. As every
+A bucket is never expanded to all its pairs. In each round every bucket names a few random members, and
+the members of other classes are compared with them exactly, by their whole sets of shingles. As every
 text stands in one bucket for each band, it meets many members of a large group in a round. Rounds
 end when one finds no further link.
 """
@@ -33,6 +33,9 @@ from tablesync.session import materialize
 #: A pair at similarity 0.8 shares no bucket with a probability of (1 - 0.8**6)**27 = 0.0003.
 BANDS, ROWS = 27, 6
 
+#: Random members that each bucket names in a round.
+PIVOTS = 2
+
 #: Expected darts in one cell of a strip.
 _CELL = 4.0
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -142,7 +145,7 @@ def _similar(threshold: float):
             both = np.sort(np.concatenate(keys))
             common = np.bincount((both[1:][both[1:] == both[:-1]] >> np.uint64(32)).astype(np.int64), minlength=batch.num_rows)
             keep = pa.array(common >= threshold * (counts[0] + counts[1] - common) - 1e-9)
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(keep)
+            yield pa.RecordBatch.from_arrays([batch.column("one"), batch.column("two")], ["a", "b"]).filter(keep)
     return compare
 
 
@@ -170,37 +173,34 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, id_column: str
     sets = materialize(sets.dropDuplicates(["node"]).select("node", "text")
                        .mapInArrow(_sets(shingle), "node long, items binary"), spark, "shingle-sets")
 
-    links, tried, labels, turn = None, None, None, 0
+    placed, tried, turn = members.withColumn("class", F.col("node")), None, 0
     while True:
-        placed = members.withColumn("class", F.col("node"))
-        if labels is not None:
-            placed = members.join(labels, "node", "left").withColumn("class", F.coalesce("class", "node"))
-        # The lowest id after flipping the bits of the bucket's own key is a random member.
-        flip = F.col("bucket").bitwiseXOR(F.xxhash64(F.lit(turn)))
-        pivots = (placed.groupBy("bucket")
-                  .agg(F.min(F.col("node").bitwiseXOR(flip)).alias("least"), F.min("class").alias("low"), F.max("class").alias("high"))
-                  .where("low < high").select("bucket", F.col("least").bitwiseXOR(flip).alias("pivot")))
-        pairs = (placed.join(pivots, "bucket").where("node <> pivot")
-                 .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct())
-        if labels is not None:
-            of = lambda side: labels.select(F.col("node").alias(side), F.col("class").alias(f"{side}_class"))
-            pairs = (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
-                     .where("coalesce(a_class, a) <> coalesce(b_class, b)").select("a", "b").join(tried, ["a", "b"], "left_anti"))
+        # The lowest id after flipping its bits by a hash of the bucket is a random member.
+        draws = [F.min(F.struct(F.xxhash64("bucket", F.lit(PIVOTS * turn + k)).bitwiseXOR(F.col("node")), "node", "class")) for k in range(PIVOTS)]
+        pivots = (placed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.array(*draws).alias("draws"))
+                  .where("low < high").select("bucket", F.explode("draws").alias("x"))
+                  .select("bucket", F.col("x.node").alias("pivot"), F.col("x.class").alias("pivot_class")))
+        pairs = (placed.join(pivots, "bucket").where("class <> pivot_class")
+                 .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"),
+                         F.least("class", "pivot_class").alias("one"), F.greatest("class", "pivot_class").alias("two")).distinct())
+        if tried is not None:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = materialize(pairs, spark, "pairs")
-        found = materialize(
+        links = materialize(
             pairs.join(sets.select(F.col("node").alias("a"), F.col("items").alias("left_items")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("items").alias("right_items")), "b")
             .mapInArrow(_similar(threshold), "a long, b long"), spark, "links")
-        if found.isEmpty():
+        if links.isEmpty():
             break
-        tried = pairs if tried is None else tried.union(pairs)
-        links = found if links is None else labels.select(F.col("class").alias("a"), F.col("node").alias("b")).where("a <> b").union(found)
-        labels = connected_components(spark, links).withColumnRenamed("component", "class")
+        # Links between members join their classes, a graph that shrinks from round to round.
+        joined = connected_components(spark, links).select(F.col("node").alias("class"), "component")
+        placed = materialize(placed.join(joined, "class", "left").select("bucket", "node", F.coalesce("component", "class").alias("class")), spark, "classes")
+        tried = pairs.select("a", "b") if tried is None else tried.union(pairs.select("a", "b"))
         turn += 1
+    labels = placed.where("node <> class").select("node", "class").distinct()
 
     classes = texts.select("text_key", "node")
-    classes = (classes.join(labels, "node", "left").select("text_key", F.coalesce("class", "node").alias("class_id"))
-               if labels is not None else classes.withColumnRenamed("node", "class_id"))
+    classes = classes.join(labels, "node", "left").select("text_key", F.coalesce("class", "node").alias("class_id"))
     wordy = F.when(F.size("bands") > 0, F.col("text_key"))
     return (signed.select("doc_id", "node", wordy.alias("text_key")).join(classes, "text_key", "left")
             .select("doc_id", F.coalesce("class_id", "node").alias("class_id")))
