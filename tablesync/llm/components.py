@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.session import materialize
+from tablesync.llm.saving import saved
 
 
 def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     many links is combined before the shuffle. Links with a null end are ignored.
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    before = None
+    rows, before = links.count(), None
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
@@ -28,7 +28,7 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
         links = links.join(least, "a").select(
             F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("x")
         ).select("x.a", "x.b").where("a <> b").distinct()
-        links = materialize(links, spark, "components")
+        links = saved(links, spark, "components", 2 * rows)
         state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before:
             break

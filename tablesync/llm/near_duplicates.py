@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.llm.components import connected_components
+from tablesync.llm.saving import saved
 from tablesync.llm.words import mixed, shingles, text_slices
 from tablesync.session import materialize
 
@@ -167,11 +168,12 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, id_column: str
     texts = signed.where(F.size("bands") > 0).groupBy("text_key", "bands").agg(F.min("node").alias("node"))
     members = texts.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = materialize(members.join(shared, "bucket"), spark, "buckets")
+    members = saved(members.join(shared, "bucket"), spark, "buckets", signed.count() * bands)
+    entries = members.count()
 
     sets = named.withColumn("node", node).join(members.select("node").distinct(), "node", "left_semi")
-    sets = materialize(sets.dropDuplicates(["node"]).select("node", "text")
-                       .mapInArrow(_sets(shingle), "node long, items binary"), spark, "shingle-sets")
+    sets = saved(sets.dropDuplicates(["node"]).select("node", "text").mapInArrow(_sets(shingle), "node long, items binary"),
+                 spark, "shingle-sets", entries, 10_000)
 
     placed, tried, turn = members.withColumn("class", F.col("node")), None, 0
     while True:
@@ -185,16 +187,17 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, id_column: str
                          F.least("class", "pivot_class").alias("one"), F.greatest("class", "pivot_class").alias("two")).distinct())
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = materialize(pairs, spark, "pairs")
-        links = materialize(
+        pairs = saved(pairs, spark, "pairs", entries * PIVOTS)
+        links = saved(
             pairs.join(sets.select(F.col("node").alias("a"), F.col("items").alias("left_items")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("items").alias("right_items")), "b")
-            .mapInArrow(_similar(threshold), "a long, b long"), spark, "links")
+            .mapInArrow(_similar(threshold), "a long, b long"), spark, "links", pairs.count(), 4_000)
         if links.isEmpty():
             break
         # Links between members join their classes, a graph that shrinks from round to round.
         joined = connected_components(spark, links).select(F.col("node").alias("class"), "component")
-        placed = materialize(placed.join(joined, "class", "left").select("bucket", "node", F.coalesce("component", "class").alias("class")), spark, "classes")
+        placed = saved(placed.join(joined, "class", "left").select("bucket", "node", F.coalesce("component", "class").alias("class")),
+                       spark, "classes", entries)
         tried = pairs.select("a", "b") if tried is None else tried.union(pairs.select("a", "b"))
         turn += 1
     labels = placed.where("node <> class").select("node", "class").distinct()

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesync.llm.saving import saved
 from tablesync.session import materialize
 
 #: Types that a schema may ask for, as JSON names them.
@@ -53,14 +54,15 @@ def call_depths(spark: SparkSession, calls: DataFrame) -> DataFrame:
     """
     known = calls.select("conv_id", F.col("call_id").alias("after"))
     state = calls.select("conv_id", "call_id", "after").join(known.withColumn("known", F.lit(True)), ["conv_id", "after"], "left")
-    state = materialize(state.select("conv_id", "call_id", F.when(F.col("known"), F.col("after")).alias("up"),
-                                     F.coalesce(F.col("known").cast("long"), F.lit(0)).alias("depth")), spark, "depths")
-    reach, total = 1, state.count()
+    total = calls.count()
+    state = saved(state.select("conv_id", "call_id", F.when(F.col("known"), F.col("after")).alias("up"),
+                                     F.coalesce(F.col("known").cast("long"), F.lit(0)).alias("depth")), spark, "depths", total)
+    reach = 1
     while reach <= 2 * total and not state.where("up is not null").isEmpty():
         above = state.select("conv_id", F.col("call_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
-        state = materialize(state.join(above, ["conv_id", "up"], "left")
+        state = saved(state.join(above, ["conv_id", "up"], "left")
                             .select("conv_id", "call_id", F.col("next").alias("up"),
-                                    (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), spark, "depths")
+                                    (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), spark, "depths", total)
         reach *= 2
     return state.select("conv_id", "call_id", F.when(F.col("up").isNull(), F.col("depth")).alias("depth"))
 
