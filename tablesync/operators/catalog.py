@@ -20,6 +20,11 @@ SIZE_TIERS = ((10_000_000, 8), (200_000_000, 16))
 LARGEST_TIER_BUCKETS = 32
 
 
+def bucket_count(num_rows: int | None) -> int:
+    """Buckets for a table of ``num_rows`` rows; one of unknown size is in the lowest tier."""
+    return next((buckets for most, buckets in SIZE_TIERS if (num_rows or 0) <= most), LARGEST_TIER_BUCKETS)
+
+
 def catalog_tables(columns: DataFrame) -> DataFrame:
     """Distinct ``(owner, table_name)`` of the column catalog."""
     return columns.select("owner", "table_name").distinct()

@@ -1,7 +1,7 @@
 """Run analytics over scheduler task attempts and the load ledger.
 
-Per-run outputs over the expected tasks are bounded by the DAG definition (a few dozen group
-tasks), so task lists are small, size-checked literals; everything else is grouped aggregation.
+Per-run outputs lay out every run times the tasks of the DAG definition; the task list is an aggregate
+within the plan. Everything else is grouped aggregation.
 """
 
 from __future__ import annotations
@@ -12,20 +12,11 @@ from pyspark.sql import functions as F
 from tablesync.operators.topk import latest
 
 SUMMARY_TASK = "execution_summary"
-#: Upper bound on the number of distinct tasks a DAG may define before per-run task grids are refused.
-MAX_TASKS = 10_000
 
 
-def _bounded_list(df: DataFrame, column: str, limit: int, what: str) -> list:
-    values = [r[0] for r in df.select(column).distinct().limit(limit + 1).collect()]
-    if len(values) > limit:
-        raise ValueError(f"more than {limit} distinct {what}; refusing to lay out a per-run grid")
-    return sorted(v for v in values if v is not None)
-
-
-def expected_tasks(attempts: DataFrame) -> list[str]:
-    """Every distinct task of the history except the run-summary task."""
-    return _bounded_list(attempts.where(F.col("task_id") != SUMMARY_TASK), "task_id", MAX_TASKS, "tasks")
+def expected_tasks(attempts: DataFrame) -> Column:
+    """Every distinct task of ``attempts`` except the run-summary task, as one array that stays in the plan."""
+    return attempts.where(F.col("task_id") != SUMMARY_TASK).agg(F.collect_set("task_id")).scalar()
 
 
 def latest_tries(attempts: DataFrame) -> DataFrame:
@@ -35,27 +26,29 @@ def latest_tries(attempts: DataFrame) -> DataFrame:
     )
 
 
-def latest_attempts(attempts: DataFrame, expected: list[str] | None = None) -> DataFrame:
-    """Every run times every expected task: highest try and its state, ``no_ti`` when it never ran."""
-    tasks = expected if expected is not None else expected_tasks(attempts)
-    runs = attempts.select("dag_id", "run_id").distinct()
-    grid = runs.select("dag_id", "run_id", F.explode(F.array(*[F.lit(t) for t in tasks])).alias("task_id"))
-    tries = latest_tries(attempts)
-    joined = grid.join(tries, ["dag_id", "run_id", "task_id"], "left")
+def _grid(attempts: DataFrame, tasks: Column) -> DataFrame:
+    """Every run times ``tasks`` (one row with a null task where there are none): highest try and its state."""
+    grid = attempts.select("dag_id", "run_id").distinct().select("dag_id", "run_id", F.explode_outer(tasks).alias("task_id"))
+    joined = grid.join(latest_tries(attempts), ["dag_id", "run_id", "task_id"], "left")
     state = F.when(F.col("try_number").isNull(), F.lit("no_ti")).otherwise(F.col("state"))
     return joined.select("dag_id", "run_id", "task_id", F.col("try_number").cast("int"), state.alias("state"))
 
 
+def latest_attempts(attempts: DataFrame) -> DataFrame:
+    """Every run times every expected task: highest try and its state, ``no_ti`` when it never ran."""
+    return _grid(attempts, expected_tasks(attempts)).where(F.col("task_id").isNotNull())
+
+
 def _sorted_tasks_with(state: str) -> Column:
     return F.array_sort(F.filter(F.collect_list(F.when(F.col("state") == state, F.col("task_id"))), lambda x: x.isNotNull()))
 
 
-def run_summary(attempts: DataFrame, expected: list[str] | None = None) -> DataFrame:
+def run_summary(attempts: DataFrame) -> DataFrame:
     """Per run: task-to-state map and the sorted ``ok``, ``failed`` and ``skipped`` task lists.
 
     Other states (``upstream_failed``, ``no_ti``, NULL) appear only in the map.
     """
-    per_task = latest_attempts(attempts, expected)
+    per_task = latest_attempts(attempts)
     return per_task.groupBy("dag_id", "run_id").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("task_id", "state")))).alias("states"),
         _sorted_tasks_with("success").alias("ok"),
@@ -71,15 +64,12 @@ def run_date_of(run_id: Column) -> Column:
 
 def priority_gate(attempts: DataFrame, suffix: str = "_p1") -> DataFrame:
     """Per run: whether every priority-1 task's highest try succeeded, and the ones that did not."""
-    p1 = _bounded_list(attempts.where(F.col("task_id").endswith(suffix)), "task_id", MAX_TASKS, "priority tasks")
-    per_task = latest_attempts(attempts, p1)
+    per_task = _grid(attempts, expected_tasks(attempts.where(F.col("task_id").endswith(suffix))))
     not_ok = F.array_sort(
         F.filter(F.collect_list(F.when(~F.coalesce(F.col("state") == "success", F.lit(False)), F.col("task_id"))),
                  lambda x: x.isNotNull())
     )
     out = per_task.groupBy("dag_id", "run_id").agg(not_ok.alias("not_ok"))
-    if not p1:
-        out = attempts.select("dag_id", "run_id").distinct().withColumn("not_ok", F.array().cast("array<string>"))
     return out.select("dag_id", "run_id", (F.size("not_ok") == 0).alias("gate_open"), "not_ok")
 
 

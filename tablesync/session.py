@@ -41,6 +41,9 @@ def checkpoint_root(spark: SparkSession) -> str:
             if not warehouse:
                 raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for work files")
             root = warehouse.rstrip("/") + "/_tablesync_checkpoints"
+            local = spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master
+            if not local and (root.startswith("file:") or "://" not in root):
+                raise RuntimeError("spark.checkpoint.dir is not set, and the warehouse folder is on a machine's own disk")
             warnings.warn(f"spark.checkpoint.dir is not set; using {root}", stacklevel=2)
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root

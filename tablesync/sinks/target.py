@@ -140,7 +140,7 @@ def read_target(
     """
     prepare(spark)
     path = target.path
-    existing = try_table(spark, path)
+    existing = try_table(spark, path, target.format)
     if existing is None:
         return None
     recorded = recorded_schema(spark, target)
@@ -217,6 +217,12 @@ def _stage(spark: SparkSession, df: DataFrame, label: str, part: str | None = No
     return spark.read.parquet(path), path
 
 
+def _unstage(spark: SparkSession, path: str) -> None:
+    """Remove a staged copy that this run has written and published."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def append(df: DataFrame, target: Target, spark: SparkSession | None = None, stored=None,
            writers: int | None = None) -> int:
     """Append ``df`` to the target; returns the number of rows appended.
@@ -261,7 +267,7 @@ def reload(df: DataFrame, target: Target, spark: SparkSession | None = None) ->
     """
     spark = spark or df.sparkSession
     prepare(spark)
-    staged, _ = _stage(spark, df, "reload-stage")
+    staged, stage_path = _stage(spark, df, "reload-stage")
     staged, part, _ = partition_column(staged, target)
     obs = Observation(f"reload_{uuid.uuid4().hex[:8]}")
     observed = staged.observe(obs, F.count(F.lit(1)).alias("rows"))
@@ -269,6 +275,7 @@ def reload(df: DataFrame, target: Target, spark: SparkSession | None = None) ->
     (_writer(_balanced(observed, part), target, part, "overwrite").option("partitionOverwriteMode", "static")
      .save(target.path))
     record_schema(spark, target, df.schema)
+    _unstage(spark, stage_path)
     return int(obs.get["rows"])
 
 
@@ -305,7 +312,7 @@ def partition_values(spark: SparkSession, target: Target) -> list[dt.date]:
     if target.partition is None:
         return []
     part = PARTITION_COLUMNS[target.partition[1]]
-    stored = try_table(spark, target.path)
+    stored = try_table(spark, target.path, target.format)
     if stored is None or part not in stored.columns:
         return []
     values = set()
@@ -385,9 +392,10 @@ def replace_span(
     for name in added:
         keep = keep.withColumn(name, F.lit(None).cast(df.schema[name].dataType))
     merged = keep.unionByName(df, allowMissingColumns=True)
-    staged, _ = _stage(spark, merged, "replace-all")
+    staged, stage_path = _stage(spark, merged, "replace-all")
     new_rows = staged.where(F.col(f"`{date_col}`") >= start).count() if date_col else df.count()
     reload(staged, target, spark)
+    _unstage(spark, stage_path)
     return new_rows
 
 
@@ -410,16 +418,8 @@ def expire(
         present = partition_values(spark, target)
         expired = [d for d in present if d < cutoff_day]
         if target.partition[1] == DAY:
-            drop = expired
-            kept = present
-            if len(drop) > len(kept) - len(drop):
-                # Most partitions expire at once: rewriting the few kept ones is cheaper than
-                # dropping each expired one.
-                keep = stored.where(F.col(part).isNull() | (F.col(part) >= F.lit(cutoff_day)))
-                reload(keep.drop(part), target, spark)
-                return drop
-            drop_partitions(spark, target, drop)
-            return drop
+            drop_partitions(spark, target, expired)
+            return expired
         # Month partitions: whole months before the cutoff month go; the cutoff month keeps its tail.
         cutoff_month = cutoff_day.replace(day=1)
         drop = [m for m in expired if m < cutoff_month]
@@ -427,9 +427,10 @@ def expire(
         if partial:
             date_col = resolve_column(stored, column)
             tail = stored.where((F.col(part) == F.lit(cutoff_month)) & (F.col(f"`{date_col}`") >= cutoff))
-            staged, _ = _stage(spark, tail, "expire-month", part)
+            staged, stage_path = _stage(spark, tail, "expire-month", part)
             (_writer(staged, target, part, "overwrite").option("partitionOverwriteMode", "dynamic")
              .save(target.path))
+            _unstage(spark, stage_path)
         drop_partitions(spark, target, drop)
         return drop
     current = read_target(spark, target)
@@ -437,8 +438,9 @@ def expire(
         return []
     date_col = resolve_column(current, column)
     keep = current.where(F.col(f"`{date_col}`").isNull() | (F.col(f"`{date_col}`") >= cutoff))
-    staged, _ = _stage(spark, keep, "expire-all")
+    staged, stage_path = _stage(spark, keep, "expire-all")
     reload(staged, target, spark)
+    _unstage(spark, stage_path)
     return []
 
 

@@ -13,8 +13,8 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def try_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """Read a Parquet dataset at ``path``, or return ``None`` when it does not exist."""
+def try_table(spark: SparkSession, path: str, kind: str = "parquet") -> DataFrame | None:
+    """Read a dataset of format ``kind`` at ``path``, or return ``None`` when it does not exist."""
     prepare(spark)
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -22,7 +22,7 @@ def try_table(spark: SparkSession, path: str) -> DataFrame | None:
     if not fs.exists(hpath):
         return None
     try:
-        return spark.read.parquet(path)
+        return spark.read.format(kind).load(path)
     except Exception as exc:
         if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "Unable to infer schema" in str(exc):
             return None

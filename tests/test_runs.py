@@ -148,3 +148,10 @@ def test_daily_run_summary_writes_one_document_per_run(spark, data_root):
     docs = [p for p in glob.glob(f"{base.replace('file:', '')}/tablesync-work/run-summaries-*/dag_id=*/run_id=*/*.json")]
     lines = [json.loads(line) for p in docs for line in open(p) if line.strip()]
     assert len(lines) >= n_runs and all("execution_date" in d and "generated_at" in d and "states" in d for d in lines)
+
+
+def test_grid_holds_any_number_of_tasks(spark):
+    tasks = spark.range(10_001).selectExpr("id as attempt_id", "'d' as dag_id", "if(id = 0, 'r1', 'r2') as run_id", "concat('t', id) as task_id",
+                                           "1 as try_number", "'success' as state")
+    states = {r.run_id: r["count"] for r in runs.latest_attempts(tasks).where("state <> 'no_ti'").groupBy("run_id").count().collect()}
+    assert runs.latest_attempts(tasks).count() == 2 * 10_001 and states == {"r1": 1, "r2": 10_000}

@@ -190,3 +190,28 @@ def test_reload_replaces_everything_even_with_dynamic_session_default(spark, scr
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     assert ids(read_target(spark, t)) == [3]
+
+
+def test_other_formats_take_further_appends(spark, scratch):
+    target = Target(f"{scratch}/orc", format="orc")
+    for k in range(3):
+        append(spark.range(k, k + 1), target, spark)
+    assert sorted(r.id for r in spark.read.orc(target.path).collect()) == [0, 1, 2]
+
+
+def test_expiring_most_days_leaves_kept_files_as_they_are(spark, scratch):
+    days = [dt.datetime(2024, 1, d) for d in range(1, 11)]
+    target = Target(f"{scratch}/days", partition=("at", "day"))
+    append(spark.createDataFrame([(i, d) for i, d in enumerate(days)], "id long, at timestamp"), target, spark)
+    files = {f for f in spark.read.parquet(target.path).inputFiles() if "p_day=2024-01-10" in f or "p_day=2024-01-09" in f}
+    assert len(expire(spark, target, "at", 1, dt.date(2024, 1, 10))) == 8
+    assert set(spark.read.parquet(target.path).inputFiles()) == files
+
+
+def test_reload_removes_its_staged_copy(spark, scratch):
+    work = os.path.join(spark.sparkContext.getCheckpointDir().removeprefix("file:"), "tablesync-work")
+    staged = lambda: {f for f in os.listdir(work) if f.startswith("reload-stage")}
+    reload(spark.range(3), Target(f"{scratch}/first"), spark)
+    before = staged()
+    reload(spark.range(3), Target(f"{scratch}/second"), spark)
+    assert staged() == before
