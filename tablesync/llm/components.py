@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tablesync.llm.saving import saved
 
+#: Links are pairs of numbers; so many of them take a few megabytes.
+LINKS_PER_TASK = 250_000
+
 
 def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """For links ``a``, ``b``: every ``node`` with its ``component``, the lowest node it is linked to.
@@ -18,6 +21,7 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     rows, before = links.count(), None
+    links = links.coalesce(1 + rows // LINKS_PER_TASK)
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
@@ -28,7 +32,7 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
         links = links.join(least, "a").select(
             F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("x")
         ).select("x.a", "x.b").where("a <> b").distinct()
-        links = saved(links, spark, "components", 2 * rows)
+        links = saved(links, spark, "components", rows, LINKS_PER_TASK)
         state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before:
             break

@@ -11,6 +11,8 @@ def saved(df: DataFrame, spark: SparkSession, label: str, rows: int, per_file: i
     """Cut lineage as :func:`tablesync.session.materialize` does.
 
     ``rows`` bounds the number of rows from above. Tables that shrink from round to round would otherwise be
-    written as one nearly empty file for each shuffle partition.
+    written as one nearly empty file for each shuffle partition. A table of up to ``per_file`` rows is one
+    partition, which Spark groups and joins with others of this kind without a shuffle.
     """
-    return materialize(df.coalesce(1 + rows // per_file), spark, label)
+    tasks = 1 + rows // per_file
+    return materialize(df.coalesce(tasks), spark, label).coalesce(tasks)
