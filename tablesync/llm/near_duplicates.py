@@ -34,8 +34,9 @@ from tablesync.session import materialize
 #: A pair at similarity 0.8 shares no bucket with a probability of (1 - 0.8**6)**27 = 0.0003.
 BANDS, ROWS = 27, 6
 
-#: Random members that each bucket names in a round.
-PIVOTS = 2
+#: Random members that each bucket names in the first, second and all further rounds. Most links are found with
+#: few; the many of the last rounds meet every member of a small bucket, and the rare links within a large one.
+PIVOTS = (2, 8, 32)
 
 #: Expected darts in one cell of a strip.
 _CELL = 4.0
@@ -136,12 +137,18 @@ def _sets(size: int):
     return gather
 
 
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    """Sorted without repeats; for whole numbers, plain sorting is many times faster than ``np.unique``."""
+    keys = np.sort(keys)
+    return keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
+
+
 def _similar(threshold: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, left in text_slices(batches, "left_items"):
             right = next(text_slices(iter([batch]), "right_items", 1 << 62))[1]
             counts = [np.diff(x.offsets) // 4 for x in (left, right)]
-            keys = [np.unique((np.repeat(np.arange(len(n), dtype=np.uint64), n) << np.uint64(32)) | x.data.view(np.uint32))
+            keys = [_distinct((np.repeat(np.arange(len(n), dtype=np.uint64), n) << np.uint64(32)) | x.data.view(np.uint32))
                     for x, n in zip((left, right), counts)]
             both = np.sort(np.concatenate(keys))
             common = np.bincount((both[1:][both[1:] == both[:-1]] >> np.uint64(32)).astype(np.int64), minlength=batch.num_rows)
@@ -178,7 +185,8 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, id_column: str
     placed, tried, turn = members.withColumn("class", F.col("node")), None, 0
     while True:
         # The lowest id after flipping its bits by a hash of the bucket is a random member.
-        draws = [F.min(F.struct(F.xxhash64("bucket", F.lit(PIVOTS * turn + k)).bitwiseXOR(F.col("node")), "node", "class")) for k in range(PIVOTS)]
+        named_now = PIVOTS[min(turn, len(PIVOTS) - 1)]
+        draws = [F.min(F.struct(F.xxhash64("bucket", F.lit(turn), F.lit(k)).bitwiseXOR(F.col("node")), "node", "class")) for k in range(named_now)]
         pivots = (placed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.array(*draws).alias("draws"))
                   .where("low < high").select("bucket", F.explode("draws").alias("x"))
                   .select("bucket", F.col("x.node").alias("pivot"), F.col("x.class").alias("pivot_class")))
@@ -187,7 +195,7 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, id_column: str
                          F.least("class", "pivot_class").alias("one"), F.greatest("class", "pivot_class").alias("two")).distinct())
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = saved(pairs, spark, "pairs", entries * PIVOTS)
+        pairs = saved(pairs, spark, "pairs", entries * PIVOTS[0])
         links = saved(
             pairs.join(sets.select(F.col("node").alias("a"), F.col("items").alias("left_items")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("items").alias("right_items")), "b")
