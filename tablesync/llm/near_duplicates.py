@@ -116,10 +116,11 @@ def _sign(size: int, bands: int, rows: int):
             signature = dart_signatures(*_weighted(hashes, owner), len(texts), bands * rows)
             keys = band_keys(signature, bands, rows)
             filled = signature[:, 0] != _EMPTY
+            length = pa.array(np.bincount(owner, minlength=len(texts)))
             offsets = np.concatenate([[0], np.cumsum(filled * bands)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[filled].ravel()))
-            yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in ("doc_id", "node", "text_key")), lists],
-                                             ["doc_id", "node", "text_key", "bands"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in ("doc_id", "node", "text_key")), length, lists],
+                                             ["doc_id", "node", "text_key", "length", "bands"])
     return sign
 
 
@@ -170,10 +171,10 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, id_column: str
     node = F.coalesce("doc_id", F.xxhash64("text"))
     signed = materialize(
         named.select("doc_id", node.alias("node"), F.unhex(F.md5("text")).alias("text_key"), "text")
-        .mapInArrow(_sign(shingle, bands, rows), "doc_id long, node long, text_key binary, bands array<long>"), spark, "signatures")
+        .mapInArrow(_sign(shingle, bands, rows), "doc_id long, node long, text_key binary, length long, bands array<long>"), spark, "signatures")
 
-    texts = signed.where(F.size("bands") > 0).groupBy("text_key", "bands").agg(F.min("node").alias("node"))
-    members = texts.select("node", F.explode("bands").alias("bucket"))
+    texts = signed.where(F.size("bands") > 0).groupBy("text_key", "bands").agg(F.min("node").alias("node"), F.min("length").alias("length"))
+    members = texts.select("node", "length", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = saved(members.join(shared, "bucket"), spark, "buckets", signed.count() * bands)
     entries = members.count()
@@ -186,11 +187,14 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, id_column: str
     while True:
         # The lowest id after flipping its bits by a hash of the bucket is a random member.
         named_now = PIVOTS[min(turn, len(PIVOTS) - 1)]
-        draws = [F.min(F.struct(F.xxhash64("bucket", F.lit(turn), F.lit(k)).bitwiseXOR(F.col("node")), "node", "class")) for k in range(named_now)]
+        draws = [F.min(F.struct(F.xxhash64("bucket", F.lit(turn), F.lit(k)).bitwiseXOR(F.col("node")), "node", "class", "length")) for k in range(named_now)]
         pivots = (placed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.array(*draws).alias("draws"))
                   .where("low < high").select("bucket", F.explode("draws").alias("x"))
-                  .select("bucket", F.col("x.node").alias("pivot"), F.col("x.class").alias("pivot_class")))
-        pairs = (placed.join(pivots, "bucket").where("class <> pivot_class")
+                  .select("bucket", F.col("x.node").alias("pivot"), F.col("x.class").alias("pivot_class"),
+                          F.col("x.length").alias("pivot_length")))
+        # Texts can't be alike to the threshold if the number of their shingles differs by more than that.
+        comparable = F.least("length", "pivot_length") >= threshold * F.greatest("length", "pivot_length") - 1e-9
+        pairs = (placed.join(pivots, "bucket").where((F.col("class") != F.col("pivot_class")) & comparable)
                  .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"),
                          F.least("class", "pivot_class").alias("one"), F.greatest("class", "pivot_class").alias("two")).distinct())
         if tried is not None:
@@ -204,7 +208,7 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, id_column: str
             break
         # Links between members join their classes, a graph that shrinks from round to round.
         joined = connected_components(spark, links).select(F.col("node").alias("class"), "component")
-        placed = saved(placed.join(joined, "class", "left").select("bucket", "node", F.coalesce("component", "class").alias("class")),
+        placed = saved(placed.join(joined, "class", "left").select("bucket", "node", "length", F.coalesce("component", "class").alias("class")),
                        spark, "classes", entries)
         tried = pairs.select("a", "b") if tried is None else tried.union(pairs.select("a", "b"))
         turn += 1
