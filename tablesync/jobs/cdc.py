@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.operators import cdc
-from tablesync.session import materialize
+from tablesync.session import materialize, work_dir
 from tablesync.tables import table
 
 #: The replicated source schema, its listed tables and the dataset their replicas go to.
@@ -21,8 +21,9 @@ SELECT * EXCLUDE (rn) FROM (
 
 
 def cdc_route_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Changes of the listed tables of the replicated schema, each tagged with its target table."""
-    return cdc.route(table(spark, root, "change_events"), REPLICA_SCHEMA, REPLICA_TABLES, REPLICA_DATASET)
+    """Changes of the listed tables of the replicated schema, written to a table for each and read back."""
+    routed = cdc.route(table(spark, root, "change_events"), REPLICA_SCHEMA, REPLICA_TABLES, REPLICA_DATASET)
+    return cdc.write_routed(spark, routed, work_dir(spark, REPLICA_DATASET))
 
 
 CDC_ROUTE_TABLES_SQL = """
@@ -32,9 +33,10 @@ WHERE source_schema = 'CRM' AND source_table IN ('MOVEMENTS', 'ACCOUNTS', 'CONTA
 
 
 def cdc_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Changes that cannot be applied, each with its reason."""
-    _, quarantined = cdc.split_unsupported(table(spark, root, "change_events"))
-    return quarantined
+    """Changes that cannot be applied, each with its reason, in a table of their own; the others go into the replica."""
+    applicable, quarantined = cdc.split_unsupported(table(spark, root, "change_events"))
+    materialize(cdc.replica_state(applicable), spark, "replica")
+    return materialize(quarantined, spark, "quarantine")
 
 
 CDC_QUARANTINE_SQL = """

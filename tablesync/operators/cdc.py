@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesync.functions.decimals import clamp_decimals
@@ -40,6 +40,12 @@ def route(changes: DataFrame, schema: str, tables: Sequence[str], dataset: str)
     return kept.select(target.alias("target_table"), *changes.columns)
 
 
+def write_routed(spark: SparkSession, routed: DataFrame, path: str) -> DataFrame:
+    """Write routed changes in one pass to a Parquet folder per target table below ``path``; returns them read back."""
+    routed.write.partitionBy("target_table").parquet(path)
+    return spark.read.schema(routed.schema).parquet(path).select(*routed.columns)
+
+
 def quarantine_reason(key: str = "pk") -> Column:
     """Why an event cannot be applied: ``null_key``, ``unsupported_op`` or NULL when it can."""
     return F.when(F.col(key).isNull(), "null_key").when(~F.col("op").isin(*APPLICABLE_OPS), "unsupported_op")

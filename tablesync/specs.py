@@ -30,6 +30,9 @@ class JdbcSource:
     #: Spark types to cast columns to after reading, for sources that cannot hold some values
     #: natively (for example NaN doubles kept as text by a database without NaN support).
     column_types: Mapping[str, str] = dataclasses.field(default_factory=dict)
+    #: For a column, another one that holds its exact value as text where JDBC would change it: timestamps
+    #: travel in a calendar that lacks 5 to 14 October 1582. The text column is left out of the result.
+    exact_text: Mapping[str, str] = dataclasses.field(default_factory=dict)
 
     def properties(self) -> dict[str, str]:
         props = {"fetchsize": str(self.fetch_size)}

@@ -2,7 +2,8 @@
 
 Both streams emit only closed results (append mode). For finite inputs, ``close_rollup`` and
 ``close_incidents`` read what is still open from the streaming state store after the last batch
-and append it, which closes every period and incident at the end of input.
+and write it beside the stream's own sink, which closes every period and incident at the end of input.
+If more input comes later, the stream goes on from its own state, and the next closing replaces those rows.
 """
 
 from __future__ import annotations
@@ -55,16 +56,14 @@ def start_rollup(points: DataFrame, sink: str, checkpoint: str, period: str = "5
 
 
 def close_rollup(spark: SparkSession, checkpoint: str, sink: str) -> int:
-    """End of input: append the periods still open in the rollup's state to ``sink``; returns how many."""
+    """End of input: write the periods still open in the rollup's state beside ``sink``; returns how many."""
     state = spark.read.format("statestore").load(checkpoint)
     open_periods = state.select(
         F.col("key.metric_type").alias("metric_type"), F.col("key.resource_id").alias("resource_id"),
         F.col("key.window.start").alias("period_start"), F.col("value.max").alias("max_value"),
     ).where(F.col("max_value").isNotNull())
-    n = open_periods.count()
-    if n:
-        open_periods.write.mode("append").parquet(closed_path(sink))
-    return n
+    open_periods.write.mode("overwrite").parquet(closed_path(sink))
+    return spark.read.parquet(closed_path(sink)).count()
 
 
 def closed_path(sink: str) -> str:
@@ -103,34 +102,40 @@ def _utc(value):
     return t.tz_localize("UTC") if t.tzinfo is None else t.tz_convert("UTC")
 
 
+#: No open run and no period seen: (start, last period, periods, peak, last period seen).
+_NO_RUN = (None, None, 0, float("-inf"), None)
+
+
+def _advance(resource: str, run: tuple, aligned: pd.DataFrame, threshold: float, min_periods: int, step: pd.Timedelta) -> tuple[tuple, list]:
+    """Take a series' next periods into its open run; returns the run then open and the incidents that closed."""
+    run_start, last, periods, peak, seen = run
+    closed = []
+    aligned = aligned.sort_values("period_start")
+    for p, v in zip(aligned["period_start"], aligned["max_value"]):
+        p = _utc(p)
+        if seen is not None and p <= seen:
+            continue
+        seen = p
+        if v > threshold and run_start is not None and p == last + step:
+            last, periods, peak = p, periods + 1, max(peak, v)
+            continue
+        if run_start is not None and periods >= min_periods:
+            closed.append((resource, run_start, last + step, periods, peak))
+        run_start, last, periods, peak = (p, p, 1, v) if v > threshold else _NO_RUN[:4]
+    return (run_start, last, periods, peak, seen), closed
+
+
+def _restored(run_start, last, periods, peak, seen) -> tuple:
+    return _utc(run_start), _utc(last), int(periods), float("-inf") if peak is None or pd.isna(peak) else peak, _utc(seen)
+
+
 def _detector(threshold: float, min_periods: int, period_s: int):
     step = pd.Timedelta(seconds=period_s)
 
     def detect(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        resource = key[0]
-        run_start = last = seen = None
-        periods, peak = 0, float("-inf")
-        if state.exists:
-            run_start, last, periods, peak, seen = state.get
-            run_start, last, seen = _utc(run_start), _utc(last), _utc(seen)
-            peak = float("-inf") if peak is None else peak
-        frames = [b[["period_start", "max_value"]] for b in batches]
-        aligned = pd.concat(frames).sort_values("period_start") if frames else pd.DataFrame()
-        closed = []
-        for p, v in zip(aligned["period_start"], aligned["max_value"]):
-            p = _utc(p)
-            if seen is not None and p <= seen:
-                continue
-            seen = p
-            if v > threshold and run_start is not None and p == last + step:
-                last, periods, peak = p, periods + 1, max(peak, v)
-                continue
-            if run_start is not None and periods >= min_periods:
-                closed.append((resource, run_start, last + step, periods, peak))
-            if v > threshold:
-                run_start, last, periods, peak = p, p, 1, v
-            else:
-                run_start, last, periods, peak = None, None, 0, float("-inf")
+        run = _restored(*state.get) if state.exists else _NO_RUN
+        run, closed = _advance(key[0], run, pd.concat(batches), threshold, min_periods, step)
+        run_start, last, periods, peak, seen = run
         state.update((run_start, last, periods, peak if run_start is not None else None, seen))
         yield _incident_rows(closed, period_s)
 
@@ -149,16 +154,26 @@ def detect_incidents(aligned: DataFrame, threshold: float, min_periods: int, per
     )
 
 
-def close_incidents(spark: SparkSession, checkpoint: str, sink: str, min_periods: int, period_s: int = 300) -> int:
-    """End of input: append incidents still open in the detector's state to ``sink``; returns how many."""
-    state = spark.read.format("statestore").load(checkpoint)
-    s = F.col("value.groupState")
-    open_runs = state.where(s["run_start"].isNotNull() & (s["periods"] >= min_periods)).select(
-        F.col("key.resource_id").alias("resource_id"), s["run_start"].alias("start"),
-        (s["last_period"] + F.expr(f"INTERVAL {period_s} SECONDS")).alias("end"),
-        s["periods"].alias("periods"), s["peak"].alias("peak"),
-    )
-    n = open_runs.count()
-    if n:
-        open_runs.write.mode("append").parquet(closed_path(sink))
-    return n
+def close_incidents(spark: SparkSession, checkpoint: str, sink: str, threshold: float, min_periods: int,
+                    period_s: int = 300, pending: DataFrame | None = None) -> int:
+    """End of input: write incidents still open in the detector's state beside ``sink``; returns how many.
+
+    ``pending`` holds periods that the detector has not been given because their stream may still change
+    them. They continue the open runs here, and leave the detector's own state as it is.
+    """
+    step = pd.Timedelta(seconds=period_s)
+
+    def finish(key: tuple, state: pd.DataFrame, periods: pd.DataFrame) -> pd.DataFrame:
+        run = _restored(*state.iloc[0][["run_start", "last_period", "periods", "peak", "seen"]]) if len(state) else _NO_RUN
+        run, closed = _advance(key[0], run, periods, threshold, min_periods, step)
+        if run[0] is not None and run[2] >= min_periods:
+            closed.append((key[0], run[0], run[1] + step, run[2], run[3]))
+        return _incident_rows(closed, period_s)
+
+    runs = spark.read.format("statestore").load(checkpoint).select("key.resource_id", "value.groupState.*")
+    if pending is None:
+        pending = spark.createDataFrame([], ROLLUP_SCHEMA)
+    found = (runs.groupBy("resource_id").cogroup(pending.select("resource_id", "period_start", "max_value").groupBy("resource_id"))
+             .applyInPandas(finish, INCIDENT_SCHEMA))
+    found.write.mode("overwrite").parquet(closed_path(sink))
+    return spark.read.parquet(closed_path(sink)).count()

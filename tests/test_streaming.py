@@ -104,7 +104,7 @@ def test_incident_stream_equals_batch_incidents(spark, scratch):
     sink, ck = f"{scratch}/inc", f"{scratch}/ck"
     (metric_stream.detect_incidents(stream, 300.0, 2).writeStream.format("parquet").option("checkpointLocation", ck)
      .trigger(availableNow=True).start(sink).awaitTermination())
-    metric_stream.close_incidents(spark, ck, sink, 2)
+    metric_stream.close_incidents(spark, ck, sink, 300.0, 2)
     got = metric_stream.read_closed(spark, sink, metric_stream.INCIDENT_SCHEMA)
     want = metrics.incidents(metrics.align(df, "5 minutes"), ["resource_id"], "max_value", "5 minutes", ">", 300.0, 2)
     assert rows_of(got) == rows_of(want)
@@ -157,3 +157,31 @@ def test_archive_lateness_and_restart(spark, scratch):
     got = sorted((r.event_uuid, r.arrival_ts.hour + 24 * (r.arrival_ts.day - 1)) for r in spark.read.parquet(out).collect())
     # A copy more than 24 hours after the archived one may be archived again.
     assert got == [("a", 0), ("a", 30), ("b", 1), ("c", 3)]
+
+
+def test_periods_and_incidents_are_not_repeated_after_a_restart(spark, scratch):
+    import datetime as dt
+
+    t0 = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
+    # Made-up freshness points; the second delivery raises a period that was open at the first close, and goes on.
+    values = {0: 400, 1: 500, 2: 100, 60: 350, 61: 400, 62: 450, 63: 100, 64: 600}
+    later = {63: 700, 65: 650, 66: 100, 130: 900, 131: 20, 140: 310, 141: 320}
+    schema = "metric_type string, resource_id string, location string, ts timestamp, value double"
+    source, aligned, found = f"{scratch}/src", f"{scratch}/aligned", f"{scratch}/found"
+    everything = None
+    for turn, part in enumerate((values, later)):
+        df = spark.createDataFrame([("stream/freshness", "s", "eu", t0 + dt.timedelta(minutes=5 * k), float(v)) for k, v in part.items()], schema)
+        df.coalesce(1).write.parquet(f"{source}/{turn}")
+        everything = df if everything is None else everything.union(df)
+        metric_stream.start_rollup(_stream(spark, source, df.schema), aligned, f"{scratch}/ck1").awaitTermination()
+        metric_stream.close_rollup(spark, f"{scratch}/ck1", aligned)
+        periods = spark.readStream.schema(spark.createDataFrame([], metric_stream.ROLLUP_SCHEMA).schema).parquet(aligned)
+        (metric_stream.detect_incidents(periods, 300.0, 2).writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ck2")
+         .trigger(availableNow=True).start(found).awaitTermination())
+        pending = spark.read.parquet(metric_stream.closed_path(aligned))
+        metric_stream.close_incidents(spark, f"{scratch}/ck2", found, 300.0, 2, pending=pending)
+        batch = metrics.align(everything, "5 minutes")
+        got = metric_stream.read_closed(spark, aligned, metric_stream.ROLLUP_SCHEMA)
+        assert rows_of(got) == rows_of(batch.select("metric_type", "resource_id", "period_start", "max_value"))
+        got = metric_stream.read_closed(spark, found, metric_stream.INCIDENT_SCHEMA)
+        assert rows_of(got) == rows_of(metrics.incidents(batch, ["resource_id"], "max_value", "5 minutes", ">", 300.0, 2))
