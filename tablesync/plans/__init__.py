@@ -9,6 +9,7 @@ from tablesync.plans.loads import (
     load_group,
     load_table,
     write_ledger,
+    write_outcome,
 )
 
 __all__ = [
@@ -20,4 +21,5 @@ __all__ = [
     "load_group",
     "load_table",
     "write_ledger",
+    "write_outcome",
 ]
