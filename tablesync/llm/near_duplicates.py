@@ -14,7 +14,11 @@ band share a bucket.
 A bucket is never expanded to all its pairs. In each round every bucket names a few random members, and
 the members of other classes are compared with them exactly, by their whole sets of shingles. As every
 text stands in one bucket for each band, it meets many members of a large group in a round. Rounds
-end when one finds no further link.
+end when one with the most random members finds no further link.
+
+What then still shares a bucket across classes is settled exactly. Texts alike to the threshold have one of
+their rarest shingles in common, if each names as many as it may lack. A text is compared with all members of
+every larger class that names one of the same shingles.
 """
 
 from __future__ import annotations
@@ -38,6 +42,13 @@ BANDS, ROWS = 27, 6
 #: few; the many of the last rounds meet every member of a small bucket, and the rare links within a large one.
 PIVOTS = (2, 8, 32)
 
+#: Members of a class that one task compares with the texts that ask for it.
+_MEMBERS_PER_TASK = 500
+#: Occurrences of shingles are counted by this many bits of their hashes.
+_COUNT_BITS = 18
+#: Words of 64 bits in the outline of a text.
+_OUTLINE = 8
+
 #: Expected darts in one cell of a strip.
 _CELL = 4.0
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -144,6 +155,84 @@ def _distinct(keys: np.ndarray) -> np.ndarray:
     return keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
 
 
+def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << _COUNT_BITS, np.int64)
+    for _, packed in text_slices(batches, "items"):
+        counts += np.bincount(packed.data.view(np.uint32) >> np.uint32(32 - _COUNT_BITS), minlength=len(counts))
+    cells = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
+
+
+def _rarest(threshold: float, counts: np.ndarray):
+    """The rarest shingles of each text, one more than it may lack in a text alike to the threshold.
+
+    Any order that is the same for all texts loses no pair; the rarest first bring the fewest needless ones.
+    """
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, packed in text_slices(batches, "items"):
+            sizes = np.diff(packed.offsets) // 4
+            keys = _distinct((np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes) << np.uint64(32)) | packed.data.view(np.uint32))
+            owner, items = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
+            items = items[np.lexsort((items, counts[items >> (32 - _COUNT_BITS)], owner))]
+            sizes = np.bincount(owner, minlength=len(sizes))
+            place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            named = place <= (sizes - np.ceil(threshold * sizes - 1e-9))[owner]
+            texts = batch.select(["node", "class", "length", "members"]).take(pa.array(owner[named]))
+            yield pa.RecordBatch.from_arrays([*texts.columns, pa.array(items[named])], [*texts.schema.names, "item"])
+    return choose
+
+
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each bit, whether an odd number of the text's shingles falls on it; a shingle that only one of two texts has changes one bit."""
+    for batch, packed in text_slices(batches, "items"):
+        width, sizes = 64 * _OUTLINE, np.diff(packed.offsets) // 4
+        at = np.repeat(np.arange(len(sizes)) * width, sizes) + packed.data.view(np.uint32) % np.uint32(width)
+        bits = (np.bincount(at, minlength=len(sizes) * width) & 1).astype(np.uint8)
+        words = np.packbits(bits).view(np.int64).reshape(len(sizes), _OUTLINE)
+        texts = batch.select(["node", "class", "length", "members"])
+        yield pa.RecordBatch.from_arrays([*texts.columns, *(pa.array(words[:, k]) for k in range(_OUTLINE))],
+                                         [*texts.schema.names, *(f"bits_{k}" for k in range(_OUTLINE))])
+
+
+def _remaining_pairs(spark: SparkSession, placed: DataFrame, sets: DataFrame, threshold: float, entries: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of classes ``one``, ``two``, among them all that are alike to the threshold, share a bucket and differ in class."""
+    mixed_buckets = placed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("bucket")
+    apart = placed.join(mixed_buckets, "bucket").select("node", "class", "length").distinct()
+    apart = saved(apart, spark, "apart", entries)
+    sizes = apart.groupBy("class").agg(F.count("*").alias("members")).where("members > 1")
+    texts = "node long, class long, length long, members long"
+    apart = apart.join(sizes, "class", "left").select("node", "class", "length", F.coalesce("members", F.lit(1)).alias("members"))
+    apart = saved(apart.join(sets, "node").mapInArrow(_outlines, ", ".join([texts, *(f"bits_{k} long" for k in range(_OUTLINE))])),
+                  spark, "outlines", entries)
+    largest = apart.agg(F.max(F.struct("members", "class")).alias("x")).first().x
+    whole = apart.join(sets, "node")
+    seen = whole.select("items").mapInArrow(_occurrences, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << _COUNT_BITS, np.int64)
+    counts[seen["cell"].to_numpy()] = seen["n"].to_numpy()
+    rare = materialize(whole.mapInArrow(_rarest(threshold, counts), f"{texts}, item long"), spark, "rare-shingles")
+
+    # The smaller of two classes asks for the larger one, so the members of the largest never ask.
+    asking = rare.where(F.col("class") != (largest["class"] if largest else 0))
+    named = (rare.groupBy("item", F.col("class").alias("other"), F.col("members").alias("others"))
+             .agg(F.min("length").alias("shortest"), F.max("length").alias("longest")))
+    larger = F.struct("members", "class") < F.struct(F.col("others").alias("members"), F.col("other").alias("class"))
+    within = (F.col("longest") >= threshold * F.col("length") - 1e-9) & (F.col("length") >= threshold * F.col("shortest") - 1e-9)
+    asked = (asking.join(named, "item").where(larger & within)
+             .select(F.col("node").alias("one"), F.col("length").alias("one_length"), F.col("class").alias("one_class"), F.col("other").alias("class"), "others").distinct())
+    # Large classes are cut into parts, each of which meets all the texts that ask for the class.
+    parts = lambda members: F.floor(F.col(members) / _MEMBERS_PER_TASK) + 1
+    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts("others") - 1)))
+    asked = asked.join(apart.select(F.col("node").alias("one"), *(F.col(f"bits_{k}").alias(f"one_{k}") for k in range(_OUTLINE))), "one")
+    members = apart.withColumn("part", F.pmod(F.xxhash64("node"), parts("members")))
+    comparable = F.least("length", "one_length") >= threshold * F.greatest("length", "one_length") - 1e-9
+    # Outlines differ in no more bits than there are shingles that only one of the texts has.
+    differing = sum((F.bit_count(F.col(f"bits_{k}").bitwiseXOR(F.col(f"one_{k}"))) for k in range(_OUTLINE)), F.lit(0))
+    comparable &= differing <= (1 - threshold) / (1 + threshold) * (F.col("length") + F.col("one_length")) + 1e-6
+    return (asked.join(members, ["class", "part"]).where(comparable)
+            .select(F.least("one", "node").alias("a"), F.greatest("one", "node").alias("b"),
+                    F.least("one_class", "class").alias("one"), F.greatest("one_class", "class").alias("two")))
+
+
 def _similar(threshold: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, left in text_slices(batches, "left_items"):
@@ -183,6 +272,18 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, id_column: str
     sets = saved(sets.dropDuplicates(["node"]).select("node", "text").mapInArrow(_sets(shingle), "node long, items binary"),
                  spark, "shingle-sets", entries, 10_000)
 
+    def alike(pairs: DataFrame) -> DataFrame:
+        return saved(
+            pairs.join(sets.select(F.col("node").alias("a"), F.col("items").alias("left_items")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("items").alias("right_items")), "b")
+            .mapInArrow(_similar(threshold), "a long, b long"), spark, "links", pairs.count(), 4_000)
+
+    def join_classes(placed: DataFrame, links: DataFrame) -> DataFrame:
+        """Links between members join their classes, a graph that shrinks from round to round."""
+        joined = connected_components(spark, links).select(F.col("node").alias("class"), "component")
+        return saved(placed.join(joined, "class", "left").select("bucket", "node", "length", F.coalesce("component", "class").alias("class")),
+                     spark, "classes", entries)
+
     placed, tried, turn = members.withColumn("class", F.col("node")), None, 0
     while True:
         # The lowest id after flipping its bits by a hash of the bucket is a random member.
@@ -200,18 +301,16 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, id_column: str
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = saved(pairs, spark, "pairs", entries * PIVOTS[0])
-        links = saved(
-            pairs.join(sets.select(F.col("node").alias("a"), F.col("items").alias("left_items")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("items").alias("right_items")), "b")
-            .mapInArrow(_similar(threshold), "a long, b long"), spark, "links", pairs.count(), 4_000)
-        if links.isEmpty():
+        links = alike(pairs)
+        if not links.isEmpty():
+            placed = join_classes(placed, links)
+        elif turn >= len(PIVOTS) - 1:
             break
-        # Links between members join their classes, a graph that shrinks from round to round.
-        joined = connected_components(spark, links).select(F.col("node").alias("class"), "component")
-        placed = saved(placed.join(joined, "class", "left").select("bucket", "node", "length", F.coalesce("component", "class").alias("class")),
-                       spark, "classes", entries)
         tried = pairs.select("a", "b") if tried is None else tried.union(pairs.select("a", "b"))
         turn += 1
+    links = alike(saved(_remaining_pairs(spark, placed, sets, threshold, entries), spark, "remaining-pairs", entries * PIVOTS[0]))
+    if not links.isEmpty():
+        placed = join_classes(placed, links)
     labels = placed.where("node <> class").select("node", "class").distinct()
 
     classes = texts.select("text_key", "node")

@@ -160,6 +160,21 @@ def test_near_copies_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({find(i) for i in range(len(texts))})
 
 
+def test_links_to_one_member_of_a_large_group(spark):
+    """Ten heavier edits are alike to the page alone, not to any of its 10,000 light edits."""
+    rng = np.random.default_rng(11)
+    page = [f"w{k}" for k in range(204)]
+
+    def edited(name, places):
+        return " ".join(f"{name}x{k}" if k in places else word for k, word in enumerate(page))
+
+    light = [edited(f"l{i}", {int(rng.integers(60, 140))}) for i in range(10_000)]
+    heavy = [edited(f"h{i}", {10 + i, 30 + i, 160 + i, 180 + i}) for i in range(10)]  # 180 of 220 shingles in common
+    docs = rows(spark, [" ".join(page), *light, *heavy])
+    classes = near_duplicates.near_duplicate_classes(spark, docs).collect()
+    assert len(classes) == len(light) + 12 and {r.class_id for r in classes} == {0}
+
+
 def test_signatures_estimate_weighted_similarity():
     element = np.concatenate([np.arange(50), np.arange(25, 75)]).astype(np.uint64)
     weight = np.where(element % 5 == 0, 9, 1)
