@@ -8,14 +8,16 @@ function words count little. All of it is built-in functions: terms are exploded
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesync.session import materialize
 
-#: Bits in which two fingerprints may differ to count as close.
-RADIUS = 3
+#: Bits in which two fingerprints may differ to count as close. In a simulation with made-up words, 95% of copies with
+#: one word of 200 or three of 500 replaced lay within 10 bits, 71 to 76% within 7 and 14 to 21% within 3.
+RADIUS = 10
 _HALVES = ("high", "low")
 #: Longer words weigh no more than this many bytes.
 _MOST_WEIGHT = 15
@@ -57,27 +59,29 @@ def differing_bits(one: tuple[Column, Column], two: tuple[Column, Column]) -> Co
 def close_counts(prints: DataFrame, queries: DataFrame, radius: int = RADIUS) -> DataFrame:
     """For each distinct fingerprint of ``queries``: ``n_close``, the rows of ``prints`` within ``radius`` bits of it.
 
-    Both have ``high`` and ``low``. A fingerprint is cut into ``radius + 1`` blocks, of which at least one is
-    the same in any close one. There is a table for each block, keyed by it; only rows with an equal block are
-    compared. Equal fingerprints are counted first and compared once.
+    Both have ``high`` and ``low``. A fingerprint is cut into at least ``radius + 2`` blocks, of which at least two
+    are the same in any close one. There is a table for each pair of blocks, keyed by both; only rows with an equal
+    key are compared. Equal fingerprints are counted first and compared once.
     """
-    if not 1 <= radius <= 7 or 128 % (radius + 1):
-        raise ValueError("radius must be 1, 3 or 7")
-    width = 128 // (radius + 1)
-    mask = F.lit(-1 if width == 64 else (1 << width) - 1)
+    if not 1 <= radius <= 30:
+        raise ValueError("radius must be from 1 to 30")
+    each = (radius + 3) // 2  # blocks of one half
+    cuts = [64 * k // each for k in range(each + 1)]
 
-    def blocks(high: str, low: str) -> list[Column]:
-        return [F.shiftrightunsigned(half, at).bitwiseAND(mask) for half in (high, low) for at in range(0, 64, width)]
+    def keys(high: str, low: str) -> list[Column]:
+        blocks = [F.shiftrightunsigned(half, start).bitwiseAND(F.lit((1 << end - start) - 1))
+                  for half in (high, low) for start, end in zip(cuts, cuts[1:])]
+        return [F.shiftleft(one, 32).bitwiseOR(two) for one, two in combinations(blocks, 2)]
 
     def tables(frame: DataFrame, high: str, low: str) -> DataFrame:
-        return frame.select("*", F.posexplode(F.array(*blocks(high, low))).alias("table", "block"))
+        return frame.select("*", F.posexplode(F.array(*keys(high, low))).alias("table", "key"))
 
     rows = tables(prints.groupBy("high", "low").agg(F.count("*").alias("n")), "high", "low")
     asked = tables(queries.select(F.col("high").alias("q_high"), F.col("low").alias("q_low")).distinct(), "q_high", "q_low")
-    same = [a == b for a, b in zip(blocks("high", "low"), blocks("q_high", "q_low"))]
-    first = reduce(lambda rest, k: F.when(same[k], k).otherwise(rest), range(len(same) - 1, -1, -1), F.lit(-1))
+    same = F.array(*(a == b for a, b in zip(keys("high", "low"), keys("q_high", "q_low"))))
+    first = F.array_position(same, F.lit(True)) - 1
     near = differing_bits((F.col("high"), F.col("low")), (F.col("q_high"), F.col("q_low"))) <= radius
-    return (asked.join(rows, ["table", "block"]).where(near & (first == F.col("table")))  # once for each pair
+    return (asked.join(rows, ["table", "key"]).where(near & (first == F.col("table")))  # once for each pair
             .groupBy(F.col("q_high").alias("high"), F.col("q_low").alias("low")).agg(F.sum("n").alias("n_close")))
 
 

@@ -197,6 +197,29 @@ def test_edited_copies_and_close_fingerprints(spark):
     assert got[9].fingerprint == got[10].fingerprint
 
 
+def test_close_fingerprints_match_brute_force(spark):
+    rng = np.random.default_rng(7)
+    prints = [0, 0, (1 << 128) - 1]
+    for _ in range(12):
+        prints.append(int.from_bytes(rng.bytes(16), "big"))
+        prints += [prints[-1] ^ sum(1 << int(k) for k in rng.choice(128, bits, replace=False)) for bits in (1, 4, 9, 10, 11, 12)]
+    halves = lambda p: tuple(int.from_bytes(p.to_bytes(16, "big")[k:k + 8], "big", signed=True) for k in (0, 8))
+    table = spark.createDataFrame([halves(p) for p in prints], "high long, low long")
+    for radius in (1, 10):
+        got = {(r.high, r.low): r.n_close for r in fingerprints.close_counts(table, table, radius).collect()}
+        assert got == {halves(p): sum((p ^ q).bit_count() <= radius for q in prints) for p in prints}
+
+
+def test_most_copies_with_one_word_replaced_are_close(spark):
+    rng = np.random.default_rng(8)
+    texts = []
+    for i in range(100):
+        own = [f"{'abcdefgh'[:x % 8]}{x}" for x in rng.integers(0, 5000, 200)]
+        texts += [" ".join(own), " ".join([*own[:90], f"other{i}", *own[91:]])]
+    docs = spark.createDataFrame([(20 * i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert sum(r.n_close == 1 for r in fingerprints.compare_edited(spark, docs).collect()) >= 170
+
+
 def test_empty_tables_give_empty_results(spark, vocabulary, scratch):
     docs = empty(spark)
     trees = quality.train_quality(docs, spark.createDataFrame([], "doc_id long, quality int"))
