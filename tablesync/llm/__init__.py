@@ -10,6 +10,9 @@
 - ``tool_calls``: tool calls linked to results, ordered, checked and written as canonical JSON.
 - ``token_codes``: token ids in files that give any single token without decoding a block.
 - ``fingerprints``: similarity-preserving fingerprints and the search for close ones.
+- ``centroids``: exact centroid clustering of vectors, by walks along lists of neighbouring centroids.
+- ``merges``: byte-pair encoding by ranked merges, and decoding.
+- ``alignment``: groups of tokens of two vocabularies that cover the same bytes, and how common their links are.
 - ``jobs``: ready-made queries over a folder of tables, each ``f(spark, root) -> DataFrame``.
 
 Python on executors reads Arrow batches in slices of a few megabytes, so that memory stays bounded

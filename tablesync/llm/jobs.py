@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm import fingerprints, language, mixing, near_duplicates, pieces, quality, token_codes, token_spans, url_rules
+from tablesync.llm import (alignment, centroids, fingerprints, language, merges, mixing, near_duplicates, pieces, quality, token_codes, token_spans,
+                           url_rules)
 from tablesync.session import work_dir
 from tablesync.tables import table
 
@@ -79,3 +80,26 @@ def document_token_files(spark: SparkSession, root: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of all documents and of edited copies, their likeness, and the number of close documents."""
     return fingerprints.compare_edited(spark, table(spark, root, "documents"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every vector among 16, with squared distances summed over clusters, and a hash of each centroid."""
+    clustered = centroids.cluster_vectors(spark, table(spark, root, "embeddings"))
+    return clustered.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                            F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256"))
+
+
+def document_merges(spark: SparkSession, root: str) -> DataFrame:
+    """Number and hash of every document's byte-pair tokens, and a hash of the text that they decode to."""
+    path = vocabulary_file("word_bpe_49k.json")
+    decoded = merges.decode_texts(merges.encode_texts(table(spark, root, "documents"), path, carry=["doc_id"]), path)
+    return decoded.select(F.col("doc_id").cast("long").alias("doc_id"), (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every document in two vocabularies, the groups they form, and how common its linked ids are."""
+    hashed = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    aligned = alignment.align_tokenizers(spark, table(spark, root, "documents"), vocabulary_file("byte_bpe_50k.json"),
+                                         vocabulary_file("piece_bpe_32k.model"), keep=hashed)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
