@@ -159,14 +159,24 @@ def _lists(values: np.ndarray | list, kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
+#: Bytes of text that are aligned at a time, and how many such slices share one table of linked ids.
+_SLICE_BYTES, _BLOCK = 1 << 20, 16
+
 #: What a slice of texts becomes: its documents; for each, the numbers of its distinct words; for each of these, the
-#: numbers of its linked pairs of ids; and how often the slice holds each pair.
-_SLICE = {"slice": pa.int64(), "doc_ids": pa.int64(), "n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "n_links": pa.int64(),
-          "groups": pa.string(), "n_words": pa.int32(), "words": pa.int32(), "word_links": pa.int32(), "links": pa.int32(),
-          "a": pa.int32(), "b": pa.int32(), "times": pa.int64()}
+#: numbers of its links among the slice's ``pairs`` of ids. A block of slices ends with a row that only tells how often
+#: the block holds each pair of ``a`` and ``b``.
+_COLUMNS = {"doc_ids": pa.int64(), "n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "n_links": pa.int64(), "groups": pa.string(),
+            "n_words": pa.int32(), "words": pa.int32(), "word_links": pa.int32(), "links": pa.int32(), "pairs": pa.int64(),
+            "a": pa.int32(), "b": pa.int32(), "times": pa.int64()}
+
+
+def _row(block: int, values: dict) -> pa.RecordBatch:
+    columns = [_lists(values.get(name, []), kind) for name, kind in _COLUMNS.items()]
+    return pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), *columns], ["block", *_COLUMNS])
 
 
-def _align_slice(number: int, doc_ids: pa.Array, texts: Texts, tokenizers: Vocabularies) -> pa.RecordBatch:
+def _aligned_slice(doc_ids: pa.Array, texts: Texts, tokenizers: Vocabularies) -> tuple[dict, np.ndarray]:
+    """The columns of a slice, and how often it holds each of its pairs."""
     spaced, starts, first = spaced_words(texts)
     ends = np.append(starts[1:], len(spaced.data))[:len(starts)]
     hashes, at, which = np.unique(span_hashes(spaced.prefix_hashes(), starts, ends), return_index=True, return_inverse=True)
@@ -182,10 +192,15 @@ def _align_slice(number: int, doc_ids: pa.Array, texts: Texts, tokenizers: Vocab
     names, bounds = [aligned.groups[i] for i in which.tolist()], np.concatenate([[0], np.cumsum(counts)]).tolist()
     pairs, link = np.unique(aligned.links, return_inverse=True)
     times = np.bincount(link, np.repeat(np.bincount(which, minlength=len(words)), aligned.n_links), len(pairs)).astype(np.int64)
-    columns = [doc_ids, total(aligned.n_a), total(aligned.n_b), total(aligned.n_groups), total(aligned.n_links),
-               [";".join(names[x:y]) for x, y in zip(bounds[:-1], bounds[1:])], counts, which, aligned.n_links, link, pairs >> 32,
-               pairs & 0xFFFFFFFF, times]
-    return pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *(_lists(x, kind) for x, kind in zip(columns, list(_SLICE.values())[1:]))], list(_SLICE))
+    return {"doc_ids": doc_ids, "n_a": total(aligned.n_a), "n_b": total(aligned.n_b), "n_groups": total(aligned.n_groups),
+            "n_links": total(aligned.n_links), "groups": [";".join(names[x:y]) for x, y in zip(bounds[:-1], bounds[1:])],
+            "n_words": counts, "words": which, "word_links": aligned.n_links, "links": link, "pairs": pairs}, times
+
+
+def _block_totals(slices: list[tuple[np.ndarray, np.ndarray]]) -> dict:
+    pairs, at = np.unique(np.concatenate([pairs for pairs, _ in slices]), return_inverse=True)
+    times = np.bincount(at, np.concatenate([times for _, times in slices]), len(pairs)).astype(np.int64)
+    return {"a": pairs >> 32, "b": pairs & 0xFFFFFFFF, "times": times}
 
 
 def align_tokenizers(spark: SparkSession, docs: DataFrame, merges_path: str, pieces_path: str,
@@ -201,7 +216,7 @@ def align_tokenizers(spark: SparkSession, docs: DataFrame, merges_path: str, pie
 
     A text that is null or empty, or whose tokens in one vocabulary spell other bytes, has zeros and no groups.
     ``keep`` says what is kept of ``groups`` (such as a hash), which is longer than the text. Repeated rows are rows of
-    their own. Links are counted in each slice of about two megabytes before they are shuffled.
+    their own. Links are counted in blocks of about 16 megabytes of text before they are shuffled.
     """
     with open(merges_path, encoding="utf-8") as file:
         merges = file.read()
@@ -209,51 +224,52 @@ def align_tokenizers(spark: SparkSession, docs: DataFrame, merges_path: str, pie
         pieces = file.read()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers, number = _vocabularies(merges, pieces), TaskContext.get().partitionId() << 32
-        for batch, texts in text_slices(batches):
-            yield _align_slice(number, batch.column("doc_id"), texts, tokenizers)
-            number += 1
+        tokenizers, block, slices = _vocabularies(merges, pieces), TaskContext.get().partitionId() << 32, []
+        for batch, texts in text_slices(batches, most=_SLICE_BYTES):
+            values, times = _aligned_slice(batch.column("doc_id"), texts, tokenizers)
+            yield _row(block, values)
+            slices.append((values["pairs"], times))
+            if len(slices) == _BLOCK:
+                yield _row(block, _block_totals(slices))
+                block, slices = block + 1, []
+        if slices:
+            yield _row(block, _block_totals(slices))
 
     kinds = {pa.int64(): "long", pa.int32(): "int", pa.string(): "string"}
-    schema = ", ".join(f"{name} {kinds[kind] if name == 'slice' else f'array<{kinds[kind]}>'}" for name, kind in _SLICE.items())
-    slices = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(align, schema)
-              .withColumn("groups", F.transform("groups", keep)))
-    slices = materialize(slices, spark, "aligned")
+    schema = "block long, " + ", ".join(f"{name} array<{kinds[kind]}>" for name, kind in _COLUMNS.items())
+    rows = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(align, schema)
+            .withColumn("groups", F.transform("groups", keep)))
+    rows = materialize(rows, spark, "aligned")
 
-    pairs = slices.select("slice", F.posexplode(F.arrays_zip("a", "b", "times")).alias("pair", "x")).select("slice", "pair", "x.*")
+    pairs = rows.select("block", F.inline(F.arrays_zip("a", "b", "times")))
     # A b id has at most as many partners as vocabulary a has tokens.
     by_b = Window.partitionBy("b")
     common = (pairs.groupBy("a", "b").agg(F.sum("times").alias("count"))
               .select("a", "b", "count", (F.col("count") == F.max("count").over(by_b)).alias("best")))
-    scores = (pairs.join(common, ["a", "b"]).groupBy("slice")
-              .agg(F.collect_list(F.struct("pair", "count", F.col("best").cast("long").alias("best"))).alias("scores")))
-    kept = slices.schema["groups"].dataType.elementType.simpleString()
-    shown = ["doc_ids", "n_a", "n_b", "n_groups", "n_links", "groups"]
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                own = {name: batch.column(name)[row].values for name in batch.schema.names}
-                numbers = {name: own[name].to_numpy() for name in ("n_words", "words", "word_links", "links")}
-                owner = np.repeat(np.arange(len(own["doc_ids"])), numbers["n_words"])
-                word = np.repeat(np.arange(len(numbers["word_links"])), numbers["word_links"])
-                sums = []
-                for name in ("best", "count"):
-                    of_pair = np.zeros(len(own["scores"]), np.int64)
-                    if len(of_pair):
-                        of_pair[own["scores"].field("pair").to_numpy()] = own["scores"].field(name).to_numpy()
-                    of_word = _exact_sums(word, of_pair[numbers["links"]], len(numbers["word_links"]))
-                    sums.append(pa.array(_exact_sums(owner, of_word[numbers["words"]], len(own["doc_ids"]))))
-                yield pa.RecordBatch.from_arrays([*(own[name] for name in shown), *sums], ["doc_id", *shown[1:], "n_best", "count_sum"])
-
-    return (slices.select("slice", *shown, "n_words", "words", "word_links", "links").join(scores, "slice", "left")
-            .select(*shown, "n_words", "words", "word_links", "links",
-                    F.coalesce("scores", F.array().cast("array<struct<pair: int, count: bigint, best: bigint>>")).alias("scores"))
-            .mapInArrow(score, f"doc_id long, n_a long, n_b long, n_groups long, n_links long, groups {kept}, n_best long, count_sum long"))
-
-
-def _exact_sums(owner: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """Sums of whole numbers by owner; owners are in ascending order."""
-    sums = np.concatenate([[0], np.cumsum(values)])
-    bounds = np.searchsorted(owner, np.arange(size + 1))
-    return np.diff(sums[bounds])
+    scores = pairs.join(common, ["a", "b"]).select("block", "a", "b", "count", "best")
+    shown = ["n_a", "n_b", "n_groups", "n_links", "groups"]
+    names = ["doc_id", *shown, "n_best", "count_sum"]
+
+    def score(slices: pa.Table, scores: pa.Table) -> pa.Table:
+        keys = scores["a"].to_numpy().astype(np.int64) << 32 | scores["b"].to_numpy()
+        order = np.argsort(keys)
+        keys, found = keys[order], [scores[name].to_numpy()[order].astype(np.int64) for name in ("best", "count")]
+        parts = []
+        for row in range(slices.num_rows):
+            own = {name: slices[name][row].values for name in slices.column_names if name != "of_block"}
+            numbers = {name: own[name].to_numpy() for name in ("n_words", "words", "word_links", "links", "pairs")}
+            at = np.searchsorted(keys, numbers["pairs"])[numbers["links"]]
+            sums = [_sums(_sums(values[at], numbers["word_links"])[numbers["words"]], numbers["n_words"]) for values in found]
+            parts.append(pa.Table.from_arrays([own["doc_ids"], *(own[name] for name in shown), *map(pa.array, sums)], names))
+        return pa.concat_tables(parts)
+
+    kept = rows.schema["groups"].dataType.elementType.simpleString()
+    slices = rows.where(F.size("doc_ids") > 0).select(
+        F.col("block").alias("of_block"), "doc_ids", *shown, "n_words", "words", "word_links", "links", "pairs")
+    return slices.groupBy("of_block").cogroup(scores.groupBy("block")).applyInArrow(
+        score, f"doc_id long, n_a long, n_b long, n_groups long, n_links long, groups {kept}, n_best long, count_sum long")
+
+
+def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of consecutive runs of whole numbers."""
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[np.concatenate([[0], np.cumsum(sizes)])])
