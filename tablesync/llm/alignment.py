@@ -166,13 +166,15 @@ _SLICE_BYTES, _BLOCK = 1 << 20, 16
 #: numbers of its links among the slice's ``pairs`` of ids. A block of slices ends with a row that only tells how often
 #: the block holds each pair of ``a`` and ``b``.
 _COLUMNS = {"doc_ids": pa.int64(), "n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "n_links": pa.int64(), "groups": pa.string(),
-            "n_words": pa.int32(), "words": pa.int32(), "word_links": pa.int32(), "links": pa.int32(), "pairs": pa.int64(),
             "a": pa.int32(), "b": pa.int32(), "times": pa.int64()}
+#: The long ones among a slice's columns are packed, as Spark's readers take several times the memory for lists.
+_PACKED = {"n_words": "<i4", "words": "<i4", "word_links": "<i4", "links": "<i4", "pairs": "<i8"}
 
 
 def _row(block: int, values: dict) -> pa.RecordBatch:
     columns = [_lists(values.get(name, []), kind) for name, kind in _COLUMNS.items()]
-    return pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), *columns], ["block", *_COLUMNS])
+    columns += [pa.array([values[name].astype(kind).tobytes() if name in values else None], pa.binary()) for name, kind in _PACKED.items()]
+    return pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), *columns], ["block", *_COLUMNS, *_PACKED])
 
 
 def _aligned_slice(doc_ids: pa.Array, texts: Texts, tokenizers: Vocabularies) -> tuple[dict, np.ndarray]:
@@ -237,6 +239,7 @@ def align_tokenizers(spark: SparkSession, docs: DataFrame, merges_path: str, pie
 
     kinds = {pa.int64(): "long", pa.int32(): "int", pa.string(): "string"}
     schema = "block long, " + ", ".join(f"{name} array<{kinds[kind]}>" for name, kind in _COLUMNS.items())
+    schema += "".join(f", {name} binary" for name in _PACKED)
     rows = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(align, schema)
             .withColumn("groups", F.transform("groups", keep)))
     rows = materialize(rows, spark, "aligned")
@@ -256,8 +259,8 @@ def align_tokenizers(spark: SparkSession, docs: DataFrame, merges_path: str, pie
         keys, found = keys[order], [scores[name].to_numpy()[order].astype(np.int64) for name in ("best", "count")]
         parts = []
         for row in range(slices.num_rows):
-            own = {name: slices[name][row].values for name in slices.column_names if name != "of_block"}
-            numbers = {name: own[name].to_numpy() for name in ("n_words", "words", "word_links", "links", "pairs")}
+            own = {name: slices[name][row].values for name in ("doc_ids", *shown)}
+            numbers = {name: np.frombuffer(slices[name][row].as_buffer(), kind) for name, kind in _PACKED.items()}
             at = np.searchsorted(keys, numbers["pairs"])[numbers["links"]]
             sums = [_sums(_sums(values[at], numbers["word_links"])[numbers["words"]], numbers["n_words"]) for values in found]
             parts.append(pa.Table.from_arrays([own["doc_ids"], *(own[name] for name in shown), *map(pa.array, sums)], names))
@@ -265,7 +268,7 @@ def align_tokenizers(spark: SparkSession, docs: DataFrame, merges_path: str, pie
 
     kept = rows.schema["groups"].dataType.elementType.simpleString()
     slices = rows.where(F.size("doc_ids") > 0).select(
-        F.col("block").alias("of_block"), "doc_ids", *shown, "n_words", "words", "word_links", "links", "pairs")
+        F.col("block").alias("of_block"), "doc_ids", *shown, *_PACKED)
     return slices.groupBy("of_block").cogroup(scores.groupBy("block")).applyInArrow(
         score, f"doc_id long, n_a long, n_b long, n_groups long, n_links long, groups {kept}, n_best long, count_sum long")
 
