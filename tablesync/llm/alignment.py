@@ -16,6 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -173,7 +174,7 @@ _PACKED = {"n_words": "<i4", "words": "<i4", "word_links": "<i4", "links": "<i4"
 
 def _row(block: int, values: dict) -> pa.RecordBatch:
     columns = [_lists(values.get(name, []), kind) for name, kind in _COLUMNS.items()]
-    columns += [pa.array([values[name].astype(kind).tobytes() if name in values else None], pa.binary()) for name, kind in _PACKED.items()]
+    columns += [pa.array([zstandard.compress(values[name].astype(kind).tobytes()) if name in values else None], pa.binary()) for name, kind in _PACKED.items()]
     return pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), *columns], ["block", *_COLUMNS, *_PACKED])
 
 
@@ -260,7 +261,7 @@ def align_tokenizers(spark: SparkSession, docs: DataFrame, merges_path: str, pie
         parts = []
         for row in range(slices.num_rows):
             own = {name: slices[name][row].values for name in ("doc_ids", *shown)}
-            numbers = {name: np.frombuffer(slices[name][row].as_buffer(), kind) for name, kind in _PACKED.items()}
+            numbers = {name: np.frombuffer(zstandard.decompress(slices[name][row].as_buffer()), kind) for name, kind in _PACKED.items()}
             at = np.searchsorted(keys, numbers["pairs"])[numbers["links"]]
             sums = [_sums(_sums(values[at], numbers["word_links"])[numbers["words"]], numbers["n_words"]) for values in found]
             parts.append(pa.Table.from_arrays([own["doc_ids"], *(own[name] for name in shown), *map(pa.array, sums)], names))
