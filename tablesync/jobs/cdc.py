@@ -197,3 +197,46 @@ CDC_CHANGELOG_ARCHIVE_SQL = f"""
 SELECT event_uuid, source_schema, source_table, op, pk, commit_ts, seq, arrival_ts, read_method, account_no, amount,
        status, note FROM ({FIRST_DELIVERIES_SQL})
 """
+
+
+def cdc_row_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each replicated row with the time span in which it was valid."""
+    changes = table(spark, root, "change_events").where(F.col("source_schema") == REPLICA_SCHEMA)
+    return cdc.row_versions(changes.where(F.col("source_table").isin(*REPLICA_TABLES)))
+
+
+CDC_ROW_VERSIONS_SQL = f"""
+WITH e AS ({FIRST_DELIVERIES_SQL}),
+c AS (SELECT * FROM e WHERE source_schema = 'CRM' AND source_table IN ('MOVEMENTS', 'ACCOUNTS', 'CONTACTS')
+      AND op IN ('INSERT', 'UPDATE', 'DELETE') AND pk IS NOT NULL),
+o AS (SELECT *, lead(commit_ts) OVER w AS valid_to, count(*) FILTER (op <> 'DELETE') OVER w AS version FROM c
+      WINDOW w AS (PARTITION BY source_table, pk ORDER BY commit_ts, seq, event_uuid ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT source_table, pk, CAST(version AS INTEGER) AS version, commit_ts AS valid_from, valid_to, account_no, amount, status, note
+FROM o WHERE op <> 'DELETE'
+"""
+
+
+def movement_account_state(spark: SparkSession, root: str) -> DataFrame:
+    """Every movement with the state that its account was in when the movement was created."""
+    movements = table(spark, root, "movements").select("mov_id", "account_no", "created_at")
+    changes = table(spark, root, "change_events").where((F.col("source_schema") == REPLICA_SCHEMA) & (F.col("source_table") == "ACCOUNTS"))
+    found = cdc.state_as_of(movements, "account_no", "created_at", changes, ["op", "status", "commit_ts"])
+    return found.select(*movements.columns, F.col("state.op").alias("account_op"), F.col("state.status").alias("account_status"),
+                        F.col("state.commit_ts").alias("account_since"))
+
+
+MOVEMENT_ACCOUNT_STATE_SQL = f"""
+WITH e AS ({FIRST_DELIVERIES_SQL}),
+a AS (SELECT pk, commit_ts, op, status, row_number() OVER (PARTITION BY pk, commit_ts ORDER BY seq DESC, event_uuid DESC) AS n FROM e
+      WHERE source_schema = 'CRM' AND source_table = 'ACCOUNTS' AND op IN ('INSERT', 'UPDATE', 'DELETE') AND pk IS NOT NULL)
+SELECT m.mov_id, m.account_no, m.created_at, a.op AS account_op, a.status AS account_status, a.commit_ts AS account_since
+FROM movements m ASOF LEFT JOIN (SELECT * FROM a WHERE n = 1) a ON m.account_no = a.pk AND m.created_at >= a.commit_ts
+"""
+
+LIVE_ACCOUNT_TOTALS_SQL = f"""
+WITH e AS ({FIRST_DELIVERIES_SQL}),
+l AS (SELECT *, row_number() OVER (PARTITION BY pk ORDER BY commit_ts DESC, seq DESC, event_uuid DESC) AS n FROM e
+      WHERE source_schema = 'CRM' AND source_table = 'MOVEMENTS' AND op IN ('INSERT', 'UPDATE', 'DELETE') AND pk IS NOT NULL)
+SELECT account_no, count(*) AS movements, CAST(sum(amount) AS DECIMAL(38, 9)) AS total_amount, max(commit_ts) AS last_commit_ts
+FROM l WHERE n = 1 AND op <> 'DELETE' GROUP BY account_no
+"""

@@ -218,3 +218,50 @@ def backfill(snapshot: DataFrame, changes: DataFrame, key: str, payload: Sequenc
         F.col("pk").alias(key), *[F.when(~deleted, F.col(c)).alias(c) for c in payload],
         deleted.alias("is_deleted"), F.col("commit_ts").alias("last_commit_ts"), F.col("seq").alias("last_seq"),
     )
+
+
+def row_versions(changes: DataFrame) -> DataFrame:
+    """Row history: every inserted or updated state of a row with the time span in which it was valid.
+
+    Each event counts once, as its earliest delivery. ``version`` numbers a row's states from 1; ``valid_to`` is the commit
+    of its next change of any kind, null for the latest; a delete only ends the version before it. States replaced within
+    the same second keep equal ends. The payload is as delivered. Changes that cannot be applied are left out.
+
+    The changes of one row are put in order together, as versions follow one another: they are a row's history,
+    which a hot row makes long but never a share of the whole table.
+    """
+    applicable, _ = split_unsupported(first_deliveries(changes))
+    order = Window.partitionBy("source_table", "pk").orderBy("commit_ts", "seq", "event_uuid")
+    states = F.col("op") != "DELETE"
+    return (applicable.select("source_table", "pk", "op", "commit_ts", "seq", "event_uuid", *PAYLOAD)
+            .withColumn("version", F.count_if(states).over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+            .withColumn("valid_to", F.lead("commit_ts").over(order)).where(states)
+            .select("source_table", "pk", "version", F.col("commit_ts").alias("valid_from"), "valid_to", *PAYLOAD))
+
+
+def state_as_of(rows: DataFrame, key: str, at: str, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each of ``rows`` with the latest change of its ``key`` committed at or before its ``at``, as struct ``state``.
+
+    ``state`` holds ``columns`` of the change and is null where there is none, or where key or time is null. Each event
+    counts once, as its earliest delivery. Rows and changes are put in one order of time for each key, cut by month so
+    that a hot key is spread over tasks; the last change before a month is carried into it.
+    """
+    applicable, _ = split_unsupported(first_deliveries(changes))
+    place = F.struct("commit_ts", "seq", "event_uuid")
+    events = applicable.select(F.col("pk").alias("__key"), F.col("commit_ts").alias("__at"), place.alias("__place"),
+                               F.struct(*columns).alias("__state"), F.lit(None).cast(rows.schema.simpleString()).alias("__row"))
+    asked = rows.select(F.col(key).cast("long").alias("__key"), F.col(at).alias("__at"), F.lit(None).cast(events.schema["__place"].dataType).alias("__place"),
+                        F.lit(None).cast(events.schema["__state"].dataType).alias("__state"), F.struct(*rows.columns).alias("__row"))
+    month = F.date_trunc("month", "__at")
+    best = lambda over: F.max(F.when(F.col("__place").isNotNull(), F.struct("__place", "__state"))).over(over)
+    both = events.unionByName(asked).withColumn("__month", month)
+    # At equal times changes come first, as the range up to a row's own time holds them.
+    within = Window.partitionBy("__key", "__month").orderBy("__at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    monthly = (events.withColumn("__month", month).groupBy("__key", "__month").agg(F.max(F.struct("__place", "__state")).alias("__last")))
+    months = both.select("__key", "__month").distinct().join(monthly, ["__key", "__month"], "left")
+    earlier = Window.partitionBy("__key").orderBy("__month").rowsBetween(Window.unboundedPreceding, -1)
+    carried = months.select("__key", "__month", F.max("__last").over(earlier).alias("__carried"))
+    found = (both.withColumn("__own", best(within)).where(F.col("__row").isNotNull())
+             .join(carried, ["__key", "__month"], "left"))
+    known = F.col("__at").isNotNull() & F.col("__key").isNotNull()
+    return found.select("__row.*", F.when(known, F.coalesce("__own", "__carried")["__state"]).alias("state"))
