@@ -133,3 +133,23 @@ p AS (SELECT group_name, oracle_name, bq_name,
       FROM j)
 SELECT group_name, oracle_name, bq_name, problems, len(problems) = 0 AS valid FROM p
 """
+
+
+def target_partition_plan(spark: SparkSession, root: str) -> DataFrame:
+    """How the target of every manifest entry is partitioned: by month of an override column, by day, or not at all."""
+    plan = catalog.partition_plan(table(spark, root, "table_specs"), table(spark, root, "src_tab_columns"))
+    return plan.select("group_name", "oracle_name", "bq_name", "granularity", "partition_column", "warning")
+
+
+TARGET_PARTITION_PLAN_SQL = r"""
+WITH s AS (SELECT *, row_number() OVER () AS id, upper(trim(oracle_name)) AS tname, nullif(upper(trim(month_column)), '') AS m,
+                  nullif(upper(trim(date_column)), '') AS d, regexp_extract(query, '^\s*select\s+(.*?)\s+from\s', 1, 'is') AS listed FROM table_specs),
+w AS (SELECT *, CASE WHEN m IS NOT NULL THEN m WHEN day_partitioned THEN d END AS deciding FROM s),
+c AS (SELECT upper(trim(owner) || '.' || trim(table_name)) AS tname, upper(trim(column_name)) AS name, min(column_name) AS column_name FROM src_tab_columns GROUP BY ALL),
+p AS (SELECT w.*, c.column_name AS partition_column FROM w LEFT JOIN c ON c.tname = w.tname AND c.name = w.deciding
+      AND (trim(listed) = '*' OR list_contains(list_transform(string_split(listed, ','), lambda x: upper(trim(x))), c.name)))
+SELECT group_name, oracle_name, bq_name, CASE WHEN partition_column IS NULL THEN 'none' WHEN m IS NOT NULL THEN 'month' ELSE 'day' END AS granularity,
+       partition_column, CASE WHEN partition_column IS NULL AND deciding IS NOT NULL THEN 'column_not_loaded'
+                              WHEN m IS NULL AND day_partitioned AND d IS NULL THEN 'no_date_column' END AS warning
+FROM p
+"""

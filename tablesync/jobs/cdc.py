@@ -240,3 +240,23 @@ l AS (SELECT *, row_number() OVER (PARTITION BY pk ORDER BY commit_ts DESC, seq
 SELECT account_no, count(*) AS movements, CAST(sum(amount) AS DECIMAL(38, 9)) AS total_amount, max(commit_ts) AS last_commit_ts
 FROM l WHERE n = 1 AND op <> 'DELETE' GROUP BY account_no
 """
+
+
+def replica_bucket_rewrite_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Buckets touched and replica rows rewritten per micro-batch of 15 minutes, for 16, 64 and 256 buckets a table."""
+    changes, _ = cdc.split_unsupported(table(spark, root, "change_events"))
+    listed = changes.where((F.col("source_schema") == REPLICA_SCHEMA) & F.col("source_table").isin(*REPLICA_TABLES))
+    return cdc.rewrite_cost(listed, [16, 64, 256])
+
+
+REPLICA_BUCKET_REWRITE_COST_SQL = """
+WITH c AS (SELECT source_table, pk, time_bucket(INTERVAL 15 MINUTES, arrival_ts) AS batch_start, n,
+                  CAST('0x' || substr(md5(CAST(pk AS VARCHAR)), 1, 8) AS BIGINT) % n AS bucket
+           FROM change_events, (VALUES (16), (64), (256)) v(n)
+           WHERE source_schema = 'CRM' AND source_table IN ('MOVEMENTS', 'ACCOUNTS', 'CONTACTS') AND op IN ('INSERT', 'UPDATE', 'DELETE') AND pk IS NOT NULL),
+f AS (SELECT n, source_table, bucket, pk, min(batch_start) AS first FROM c GROUP BY ALL),
+t AS (SELECT n, source_table, bucket, batch_start, count(*) AS changes FROM c GROUP BY ALL),
+r AS (SELECT t.*, (SELECT count(*) FROM f WHERE f.n = t.n AND f.source_table = t.source_table AND f.bucket = t.bucket AND f.first <= t.batch_start) AS held FROM t)
+SELECT n AS bucket_count, batch_start, CAST(sum(changes) AS BIGINT) AS changes, count(*) AS buckets_touched, CAST(sum(held) AS BIGINT) AS rows_rewritten
+FROM r GROUP BY ALL
+"""

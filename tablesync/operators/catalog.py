@@ -244,7 +244,7 @@ def load_plan(
     )
 
 
-def manifest_problems(specs: DataFrame, columns: DataFrame) -> DataFrame:
+def checked_manifest(specs: DataFrame, columns: DataFrame) -> DataFrame:
     """Every manifest entry with a sorted array of problem codes and a ``valid`` flag.
 
     Codes: ``unknown_table``, ``unknown_date_column``, ``unknown_month_column`` and
@@ -275,9 +275,35 @@ def manifest_problems(specs: DataFrame, columns: DataFrame) -> DataFrame:
         F.when(bad_start, F.lit("bad_start_date")),
     )
     problems = F.array_sort(F.array_distinct(F.filter(codes, lambda x: x.isNotNull())))
-    return joined.select(
-        "group_name", "oracle_name", "bq_name", problems.alias("problems"), (F.size(problems) == 0).alias("valid")
-    )
+    return joined.select(*specs.columns, problems.alias("problems"), (F.size(problems) == 0).alias("valid"))
+
+
+def manifest_problems(specs: DataFrame, columns: DataFrame) -> DataFrame:
+    """:func:`checked_manifest` with only the names of each entry."""
+    return checked_manifest(specs, columns).select("group_name", "oracle_name", "bq_name", "problems", "valid")
+
+
+def partition_plan(specs: DataFrame, columns: DataFrame) -> DataFrame:
+    """Every manifest entry with how its target is partitioned: ``granularity``, ``partition_column`` and ``warning``.
+
+    ``month_column`` alone decides if it is set; otherwise ``date_column`` does for entries partitioned by day. The
+    deciding column must be among those that the entry's query returns: all of the table's, or the ones it lists. The
+    entry's own columns come along; names are compared without regard to case or surrounding blanks.
+    """
+    known = columns.groupBy(_catalog_name().alias("tname")).agg(
+        F.collect_set(F.struct(F.upper(F.trim("column_name")).alias("name"), "column_name")).alias("known"))
+    listed = F.regexp_extract("query", r"(?is)^\s*select\s+(.*?)\s+from\s", 1)
+    names = F.transform(F.split(listed, ","), lambda x: F.upper(F.trim(x)))
+    month, date = (F.nullif(F.trim(F.col(c)), F.lit("")) for c in ("month_column", "date_column"))
+    by_day = month.isNull() & F.coalesce("day_partitioned", F.lit(False))
+    deciding = F.upper(F.when(month.isNotNull(), month).when(by_day, date))
+    loaded = F.filter("known", lambda c: (c["name"] == deciding) & (F.trim(listed).endswith("*") | F.array_contains(names, c["name"])))
+    column = F.array_min(F.transform(loaded, lambda c: c["column_name"]))
+    planned = specs.withColumn("tname", _spec_name(specs)).join(known, "tname", "left").withColumn("partition_column", column)
+    found = F.col("partition_column").isNotNull()
+    return planned.select(
+        *specs.columns, F.when(~found, "none").when(month.isNotNull(), "month").otherwise("day").alias("granularity"), "partition_column",
+        F.when(~found & deciding.isNotNull(), "column_not_loaded").when(by_day & date.isNull(), "no_date_column").alias("warning"))
 
 
 def key_lookup(columns: DataFrame, constraints: DataFrame, cons_columns: DataFrame):

@@ -265,3 +265,21 @@ def state_as_of(rows: DataFrame, key: str, at: str, changes: DataFrame, columns:
              .join(carried, ["__key", "__month"], "left"))
     known = F.col("__at").isNotNull() & F.col("__key").isNotNull()
     return found.select("__row.*", F.when(known, F.coalesce("__own", "__carried")["__state"]).alias("state"))
+
+
+def rewrite_cost(changes: DataFrame, bucket_counts: Sequence[int], every: str = "15 minutes") -> DataFrame:
+    """What replicas in buckets would rewrite per micro-batch, for several numbers of buckets.
+
+    A micro-batch holds the changes that arrive in one interval and rewrites every bucket that it changes, with all rows
+    the bucket then holds. Those rows are the keys met so far, counted as they first appear, so no batch is replayed.
+    """
+    start = F.window("arrival_ts", every)["start"]
+    keys = changes.groupBy("source_table", "pk", start.alias("batch_start")).agg(F.count("*").alias("changes"))
+    seen = Window.partitionBy("source_table", "pk").orderBy("batch_start")
+    keys = keys.withColumn("fresh", (F.row_number().over(seen) == 1).cast("long"))
+    number = F.conv(F.substring(F.md5(F.col("pk").cast("string")), 1, 8), 16, 10).cast("long")
+    spread = keys.withColumn("n", F.explode(F.array(*map(F.lit, bucket_counts)))).withColumn("bucket", number % F.col("n"))
+    buckets = spread.groupBy("n", "source_table", "bucket", "batch_start").agg(F.sum("changes").alias("changes"), F.sum("fresh").alias("fresh"))
+    so_far = Window.partitionBy("n", "source_table", "bucket").orderBy("batch_start")
+    return (buckets.withColumn("rows", F.sum("fresh").over(so_far)).groupBy(F.col("n").alias("bucket_count"), "batch_start")
+            .agg(F.sum("changes").alias("changes"), F.count("*").alias("buckets_touched"), F.sum("rows").alias("rows_rewritten")))

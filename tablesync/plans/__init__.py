@@ -6,8 +6,10 @@ from tablesync.plans.loads import (
     LoadResult,
     choose_window,
     group_outcome,
+    known_problems,
     load_group,
     load_table,
+    planned_targets,
     write_ledger,
     write_outcome,
 )
@@ -18,8 +20,10 @@ __all__ = [
     "LoadResult",
     "choose_window",
     "group_outcome",
+    "known_problems",
     "load_group",
     "load_table",
+    "planned_targets",
     "write_ledger",
     "write_outcome",
 ]

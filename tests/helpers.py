@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["movements", "wh_movements", "change_events", "task_attempts", "load_log", "metric_points", "table_specs",
+TABLES = ["movements", "wh_movements", "change_events", "task_attempts", "load_log", "load_columns", "metric_points", "table_specs",
           "src_tab_columns", "src_constraints", "src_cons_columns", "src_tab_stats"]
 
 
