@@ -26,11 +26,11 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from tablesync.functions.names import resolve_column, type_name
 from tablesync.session import prepare, work_dir
-from tablesync.tables import try_table
+from tablesync.tables import folders, try_table
 
 DAY = "day"
 MONTH = "month"
@@ -145,8 +145,12 @@ def read_target(
         return None
     recorded = recorded_schema(spark, target)
     reader = spark.read.format(target.format).options(**target.options)
-    reader = reader.schema(recorded) if recorded is not None else reader.option("mergeSchema", "true")
-    df = reader.load(path)
+    if recorded is not None and target.format == "orc":
+        exact = StructType([StructField(f.name, TimestampNTZType() if f.dataType == TimestampType() else f.dataType) for f in recorded.fields])
+        df = reader.schema(exact).load(path)
+        df = df.withColumns({f.name: F.col(f"`{f.name}`").cast("timestamp") for f in recorded.fields if f.dataType == TimestampType()})
+    else:
+        df = (reader.schema(recorded) if recorded is not None else reader.option("mergeSchema", "true")).load(path)
     if since is not None and target.partition is not None:
         column, kind = target.partition
         part = PARTITION_COLUMNS[kind]
@@ -198,6 +202,9 @@ def _null_counts(df: DataFrame, columns: Iterable[str]) -> dict[str, int]:
 
 
 def _writer(df: DataFrame, target: Target, part: str | None, mode: str):
+    if target.format == "orc":
+        # ORC keeps timestamps with a time zone in a calendar that lacks 5 to 14 October 1582; those without are exact.
+        df = df.select(*[F.col(f"`{f.name}`").cast("timestamp_ntz").alias(f.name) if f.dataType == TimestampType() else F.col(f"`{f.name}`") for f in df.schema.fields])
     w = df.write.format(target.format).mode(mode).options(**target.options)
     if part is not None:
         w = w.partitionBy(part)
@@ -296,8 +303,9 @@ def drop_partitions(spark: SparkSession, target: Target, values: Sequence[dt.dat
     try:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
-        for v in sorted(set(values)):
-            spark.sql(f"INSERT OVERWRITE {name} PARTITION ({part} = DATE'{v.isoformat()}') SELECT {empty} WHERE false")
+        for v in set(values):
+            value = "NULL" if v is None else f"DATE'{v.isoformat()}'"
+            spark.sql(f"INSERT OVERWRITE {name} PARTITION ({part} = {value}) SELECT {empty} WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
@@ -308,19 +316,12 @@ def _partition_values(df: DataFrame, part: str) -> list[dt.date]:
 
 
 def partition_values(spark: SparkSession, target: Target) -> list[dt.date]:
-    """Non-NULL partition values that hold data files, from the file listing alone (no data is read)."""
+    """Non-NULL partition values, from one listing of the target's folders (no data and no files are listed)."""
     if target.partition is None:
         return []
     part = PARTITION_COLUMNS[target.partition[1]]
-    stored = try_table(spark, target.path, target.format)
-    if stored is None or part not in stored.columns:
-        return []
-    values = set()
-    for f in stored.inputFiles():
-        for piece in f.split("/"):
-            if piece.startswith(f"{part}=") and piece != f"{part}=__HIVE_DEFAULT_PARTITION__":
-                values.add(dt.date.fromisoformat(piece.split("=", 1)[1][:10]))
-    return sorted(values)
+    names = (name.split("=", 1)[1] for name in folders(spark, target.path) if name.startswith(f"{part}="))
+    return sorted(dt.date.fromisoformat(value) for value in names if value != "__HIVE_DEFAULT_PARTITION__")
 
 
 def watermark(spark: SparkSession, target: Target, column: str, current: DataFrame | None = None) -> dt.date | None:
@@ -427,6 +428,9 @@ def expire(
         if partial:
             date_col = resolve_column(stored, column)
             tail = stored.where((F.col(part) == F.lit(cutoff_month)) & (F.col(f"`{date_col}`") >= cutoff))
+        if partial and tail.isEmpty():
+            drop += partial
+        elif partial:
             staged, stage_path = _stage(spark, tail, "expire-month", part)
             (_writer(staged, target, part, "overwrite").option("partitionOverwriteMode", "dynamic")
              .save(target.path))

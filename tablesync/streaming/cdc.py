@@ -1,17 +1,16 @@
 """Change-capture streams: a current-state replica per table, and an append-only change log.
 
-The replica is kept as Parquet partitioned by a hash bucket of the key. Each micro-batch merges
-its changes into the buckets it touches: the touched buckets are read (partition pruning), merged
-with the batch by the total order ``(commit_ts, seq, event_uuid)``, staged under the checkpoint
-folder and published with a dynamic partition overwrite. Because the merge is a maximum over a
-total order, replaying a batch, reordering arrivals or moving batch boundaries gives the same
-replica, and deletes stay as tombstones so a late older update cannot revive a key.
+The replica grows by one part per micro-batch, which holds the latest change of each key in it, and readers take
+the latest over all parts by the total order ``(commit_ts, seq, event_uuid)``. So replaying a batch, reordering
+arrivals or moving batch boundaries gives the same replica, and deletes stay as tombstones so that a late older update
+cannot revive a key.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +20,12 @@ from tablesync.operators import cdc
 from tablesync.operators.topk import latest
 from tablesync.session import prepare
 from tablesync.streaming.metrics import as_instant
-from tablesync.tables import try_table
+from tablesync.streaming.parts import PartedTable
+from tablesync.tables import folders
 
-REPLICA_COLUMNS = ("source_table", "pk", "op", "commit_ts", "seq", "event_uuid", "arrival_ts", "account_no", "amount",
-                   "status", "note", "is_deleted")
+REPLICA_SCHEMA = ("source_table string, pk long, op string, commit_ts timestamp, seq long, event_uuid string, arrival_ts timestamp, "
+                  "account_no long, amount decimal(28,9), status string, note string, is_deleted boolean")
+REPLICA_COLUMNS = tuple(field.split()[0] for field in REPLICA_SCHEMA.split(", "))
 
 
 def _batch_state(changes: DataFrame) -> DataFrame:
@@ -38,41 +39,14 @@ def _batch_state(changes: DataFrame) -> DataFrame:
     )
 
 
-def merge_batch(
-    spark: SparkSession, batch: DataFrame, replica_root: str, stage_path: str, buckets: int,
-    tables: Sequence[str] | None = None,
-) -> None:
-    """Merge one batch of applicable changes into the bucketed replicas ``replica_root/<table>``.
+def _winners(rows: DataFrame) -> DataFrame:
+    """The latest change of every key."""
+    return latest(rows, ["source_table", "pk"], cdc.position(), [c for c in REPLICA_COLUMNS if c not in ("source_table", "pk")])
 
-    All tables of the batch are merged in one aggregation: the touched (table, bucket) pairs are
-    listed (at most tables x buckets values), only those buckets of the current replicas are read,
-    the merged buckets are staged once, and each table then publishes its buckets with a dynamic
-    partition overwrite.
-    """
-    new = _batch_state(batch).withColumn("bucket", F.pmod(F.xxhash64("pk"), F.lit(buckets)).cast("int"))
-    touched: dict[str, list[int]] = {}
-    for row in new.select("source_table", "bucket").distinct().collect():
-        touched.setdefault(row[0], []).append(row[1])
-    if tables is not None:
-        touched = {t: b for t, b in touched.items() if t in tables}
-    if not touched:
-        return
-    both = new
-    for name, bucket_ids in touched.items():
-        existing = try_table(spark, f"{replica_root}/{name.lower()}")
-        if existing is not None:
-            old = existing.where(F.col("bucket").isin(bucket_ids)).select(*REPLICA_COLUMNS, "bucket")
-            both = both.unionByName(old)
-    merged = latest(both, ["source_table", "pk"], cdc.position(),
-                    [c for c in (*REPLICA_COLUMNS, "bucket") if c not in ("source_table", "pk")])
-    merged.write.mode("overwrite").partitionBy("source_table", "bucket").parquet(stage_path)
-    for name in touched:
-        staged = spark.read.parquet(stage_path).where(F.col("source_table") == name)
-        (staged.select(*REPLICA_COLUMNS, "bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{replica_root}/{name.lower()}"))
-    # The staged copy was written by this batch and is no longer needed once published.
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(stage_path)
-    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
+
+def _replica(spark: SparkSession, root: str, name: str, every: int = 16) -> PartedTable:
+    schema = spark.createDataFrame([], REPLICA_SCHEMA).schema
+    return PartedTable(spark, f"{root}/{name.lower()}", schema, _winners, every)
 
 
 def replicate(
@@ -82,18 +56,20 @@ def replicate(
     checkpoint: str,
     schema: str,
     tables: Sequence[str],
-    buckets: int = 64,
+    every: int = 16,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start the replication stream: one replica per listed table under ``replica_root/<table>``.
 
-    Non-applicable events (NULL key, unsupported operation) are written to ``quarantine_path``
-    with their reason, one partition per micro-batch so a replay rewrites instead of repeating.
-    ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process what is available).
+    A micro-batch writes only the latest change of each key that it holds, as a part of its own; older files stay as
+    they are. After ``every`` micro-batches the parts are combined. Non-applicable events (NULL key, unsupported
+    operation) are written to ``quarantine_path`` with their reason, one partition per micro-batch so a replay rewrites
+    instead of repeating. ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process what is available).
     """
     spark = changes.sparkSession
     prepare(spark)
     listed = changes.where((F.col("source_schema") == schema) & F.col("source_table").isin(*tables))
+    replicas = {name: _replica(spark, replica_root, name, every) for name in tables}
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -101,7 +77,9 @@ def replicate(
             applicable, quarantined = cdc.split_unsupported(batch)
             (quarantined.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine_path))
-            merge_batch(spark, applicable, replica_root, f"{checkpoint}/stage/batch={batch_id}", buckets, tables)
+            for name, replica in replicas.items():
+                replica.write(_batch_state(applicable.where(F.col("source_table") == name)), batch_id)
+                replica.settle(batch_id)
         finally:
             batch.unpersist()
 
@@ -110,16 +88,10 @@ def replicate(
     return writer.start()
 
 
-def read_replica(spark: SparkSession, replica_root: str, tables: Sequence[str]) -> DataFrame | None:
-    """All listed replicas as one table, without the bucket and event id used for merging."""
-    parts = [try_table(spark, f"{replica_root}/{t.lower()}") for t in tables]
-    parts = [p for p in parts if p is not None]
-    if not parts:
-        return None
-    df = parts[0]
-    for p in parts[1:]:
-        df = df.unionByName(p)
-    return df.select("source_table", "pk", "op", "commit_ts", "seq", *cdc.PAYLOAD, "is_deleted")
+def read_replica(spark: SparkSession, replica_root: str, tables: Sequence[str]) -> DataFrame:
+    """All listed replicas as one table with one row per key."""
+    rows = reduce(DataFrame.unionByName, [_winners(_replica(spark, replica_root, name).rows()) for name in tables])
+    return rows.select("source_table", "pk", "op", "commit_ts", "seq", *cdc.PAYLOAD, "is_deleted")
 
 
 def _seconds(interval: str) -> int:
@@ -150,11 +122,13 @@ def archive(
             earliest = firsts.agg(F.min("arrival_ts")).first()[0]
             if earliest is None:
                 return
-            seen = try_table(spark, seen_path)
             fresh = firsts
-            if seen is not None:
-                since = (earliest - dt.timedelta(seconds=window_s)).date()
-                recent = (seen.where((F.col("p_arrival") >= F.lit(since)) & (F.col("batch_id") < batch_id))
+            since = (earliest - dt.timedelta(seconds=window_s)).date()
+            # Only days that matter are listed and read, however long the archive is.
+            days = [f"{seen_path}/{day}" for day in folders(spark, seen_path) if f"p_arrival={since}" <= day]
+            if days:
+                seen = spark.read.option("basePath", seen_path).schema("event_uuid string, arrival_ts timestamp, p_arrival date, batch_id long").parquet(*days)
+                recent = (seen.where(F.col("batch_id") < batch_id)
                           .groupBy("event_uuid").agg(F.max("arrival_ts").alias("__prev")))
                 gap = F.unix_micros("arrival_ts") - F.unix_micros("__prev")
                 fresh = (firsts.join(recent, "event_uuid", "left")
@@ -163,8 +137,7 @@ def archive(
             fresh = fresh.withColumn("batch_id", F.lit(batch_id))
             (fresh.withColumn("p_day", F.to_date("commit_ts")).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("p_day", "batch_id").parquet(path))
-            (spark.read.parquet(path).where(F.col("batch_id") == batch_id)
-             .select("event_uuid", "arrival_ts", F.to_date("arrival_ts").alias("p_arrival"), "batch_id")
+            (fresh.select("event_uuid", "arrival_ts", F.to_date("arrival_ts").alias("p_arrival"), "batch_id")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("p_arrival", "batch_id").parquet(seen_path))
         finally:

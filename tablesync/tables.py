@@ -33,3 +33,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
+
+
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders right below ``path``, from one listing; none where it does not exist."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in files.listStatus(jpath) if f.isDirectory()] if files.exists(jpath) else []

@@ -215,3 +215,11 @@ def test_reload_removes_its_staged_copy(spark, scratch):
     before = staged()
     reload(spark.range(3), Target(f"{scratch}/second"), spark)
     assert staged() == before
+
+
+def test_expire_drops_a_cutoff_month_without_kept_rows(spark, scratch):
+    target = Target(path=f"{scratch}/t", partition=("c", "month"))
+    days = [dt.datetime(2024, m, d, tzinfo=dt.timezone.utc) for m, d in ((4, 3), (5, 2), (6, 9))]
+    append(spark.createDataFrame([(d,) for d in days], "c timestamp"), target, spark)
+    assert sorted(expire(spark, target, "c", 20, dt.date(2024, 6, 10))) == [dt.date(2024, 4, 1), dt.date(2024, 5, 1)]
+    assert [r.c.month for r in read_target(spark, target).collect()] == [6]

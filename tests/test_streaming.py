@@ -28,11 +28,11 @@ def test_replication_survives_restart_and_replay_and_matches_batch(spark, data_r
     # Files split by sequence modulo 3: every file breaks commit order.
     _split_files(spark, changes, src, 3, F.col("seq"))
     replica, quarantine, ck = f"{scratch}/replica", f"{scratch}/quarantine", f"{scratch}/ck"
-    cdc_stream.replicate(_stream(spark, src, changes.schema), replica, quarantine, ck, "CRM", TABLES, buckets=4) \
+    cdc_stream.replicate(_stream(spark, src, changes.schema), replica, quarantine, ck, "CRM", TABLES, every=2) \
         .awaitTermination()
     # A redelivered file and a restart from the checkpoint.
     changes.where(F.col("seq") % 7 == 0).coalesce(1).write.parquet(f"{src}/again")
-    cdc_stream.replicate(_stream(spark, src, changes.schema), replica, quarantine, ck, "CRM", TABLES, buckets=4) \
+    cdc_stream.replicate(_stream(spark, src, changes.schema), replica, quarantine, ck, "CRM", TABLES, every=2) \
         .awaitTermination()
     got = cdc_stream.read_replica(spark, replica, TABLES)
     listed = changes.where((F.col("source_schema") == "CRM") & F.col("source_table").isin(*TABLES))
@@ -42,14 +42,26 @@ def test_replication_survives_restart_and_replay_and_matches_batch(spark, data_r
     assert (stored.select("event_uuid").distinct().count() if stored is not None else 0) == expected
 
 
-def test_replayed_batch_changes_nothing(spark, data_root, scratch):
-    changes = spark.read.parquet(f"{data_root}/sf0.001/change_events.parquet").where(
-        (F.col("source_table") == "MOVEMENTS") & F.col("pk").isNotNull() & F.col("op").isin("INSERT", "UPDATE", "DELETE"))
-    path = f"{scratch}/replica"
-    cdc_stream.merge_batch(spark, changes, path, f"{scratch}/stage1", 4)
-    first = rows_of(spark.read.parquet(f"{path}/movements"))
-    cdc_stream.merge_batch(spark, changes, path, f"{scratch}/stage2", 4)
-    assert rows_of(spark.read.parquet(f"{path}/movements")) == first
+def test_a_micro_batch_leaves_older_replica_files_alone(spark, data_root, scratch):
+    changes = spark.read.parquet(f"{data_root}/sf0.001/change_events.parquet")
+    src, replica = f"{scratch}/src", f"{scratch}/replica"
+
+    def files():
+        return {os.path.join(folder, name): os.stat(os.path.join(folder, name)).st_mtime_ns
+                for folder, _, names in os.walk(f"{replica}/movements") for name in names}
+
+    def run():
+        cdc_stream.replicate(_stream(spark, src, changes.schema), replica, f"{scratch}/quarantine", f"{scratch}/ck", "CRM", TABLES).awaitTermination()
+
+    changes.where("seq % 10 <> 0").coalesce(1).write.parquet(f"{src}/0")
+    run()
+    before = files()
+    changes.where("seq % 10 = 0").coalesce(1).write.parquet(f"{src}/1")
+    run()
+    after = files()
+    assert before.items() <= after.items() and len(after) > len(before)
+    rewritten = sum(os.path.getsize(path) for path in after.keys() - before.keys() if path.endswith(".parquet"))
+    assert rewritten < sum(os.path.getsize(path) for path in before if path.endswith(".parquet"))
 
 
 def test_archive_removes_redeliveries(spark, data_root, scratch):
