@@ -11,10 +11,10 @@ of darts depends on the length of the signature, not on the length of the text.
 coordinate with a probability equal to their similarity. Texts that agree in all coordinates of a
 band share a bucket.
 
-A bucket is never expanded to all its pairs. In each round every bucket names a few random members, and
-the members of other classes are compared with them exactly, by their whole sets of shingles. As every
-text stands in one bucket for each band, it meets many members of a large group in a round. Rounds
-end when one with the most random members finds no further link.
+A bucket is never expanded to all its pairs. In each round every bucket names a few random members, and each
+text of another class is compared with one of them exactly, by their whole sets of shingles: the one with which it
+shares most buckets. One link is enough to join a class, so a text in a large group leaves the search after few
+comparisons. Rounds end when one finds no further link.
 
 What then still shares a bucket across classes is settled exactly. Texts alike to the threshold have one of
 their rarest shingles in common, if each names as many as it may lack. A text is compared with all members of
@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.llm.components import connected_components
@@ -38,9 +38,8 @@ from tablesync.session import materialize
 #: A pair at similarity 0.8 shares no bucket with a probability of (1 - 0.8**6)**27 = 0.0003.
 BANDS, ROWS = 27, 6
 
-#: Random members that each bucket names in the first, second and all further rounds. Most links are found with
-#: few; the many of the last rounds meet every member of a small bucket, and the rare links within a large one.
-PIVOTS = (2, 8, 32)
+#: Random members that each bucket names in a round.
+PIVOTS = 2
 
 #: Members of a class that one task compares with the texts that ask for it.
 _MEMBERS_PER_TASK = 500
@@ -247,19 +246,41 @@ def _similar(threshold: float):
     return compare
 
 
-def near_duplicate_classes(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                           threshold: float = 0.8, shingle: int = 5, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+def near_duplicate_classes(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
     """One row per document: its id and ``class_id``, the lowest document id of its class.
 
     Equal texts are always in one class. A text without words (null, empty or blank) is alone in its
-    class. Rows that repeat an id with the same text are repeated in the result. For a document without
-    an id, a hash of its text stands in as the id of a class that has no lower one. Further columns are ignored.
+    class. Rows that repeat an id with the same text are repeated in the result; unlike texts that share an id have
+    rows of their own. For a class without any id, a hash stands in. Further columns are ignored. ``options`` are those of
+    :func:`text_classes`.
+    """
+    found = text_classes(spark, docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text")), **options)
+    # A class is named by its lowest id already, unless a hash told texts of one id apart.
+    return found.select("doc_id", F.col("class").alias("class_id")) if "lowest" not in found.columns else found.select(
+        "doc_id", F.coalesce("lowest", "class").alias("class_id"))
+
+
+def text_key(text: Column) -> Column:
+    """128 bits that tell texts apart; a null text has none."""
+    return F.coalesce(F.unhex(F.md5(text)), F.unhex(F.lit("")))
+
+
+def text_classes(spark: SparkSession, named: DataFrame, threshold: float = 0.8, shingle: int = 5, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+    """For doc_id and text, one row per document: doc_id, ``text_key`` and ``class``, a number for each class of texts.
+
+    The number is the lowest id in the class. Where unlike texts share an id, hashes stand for their ids, and
+    a further column ``lowest`` holds the class's lowest id.
     """
-    text = F.col(text_column)
-    named = docs.select(F.col(id_column).cast("long").alias("doc_id"), text.cast("string").alias("text"))
     node = F.coalesce("doc_id", F.xxhash64("text"))
+    shared_ids = (named.where("doc_id is not null").groupBy("doc_id").agg(F.min(text_key(F.col("text"))).alias("low"), F.max(text_key(F.col("text"))).alias("high"))
+                  .where("low <> high").select("doc_id", F.lit(True).alias("shared")))
+    shared_ids = materialize(shared_ids, spark, "shared-ids")
+    ambiguous = not shared_ids.isEmpty()
+    if ambiguous:
+        named = named.join(shared_ids, "doc_id", "left")
+        node = F.when(F.col("shared"), F.xxhash64("text", "doc_id")).otherwise(node)
     signed = materialize(
-        named.select("doc_id", node.alias("node"), F.unhex(F.md5("text")).alias("text_key"), "text")
+        named.select("doc_id", node.alias("node"), text_key(F.col("text")).alias("text_key"), "text")
         .mapInArrow(_sign(shingle, bands, rows), "doc_id long, node long, text_key binary, length long, bands array<long>"), spark, "signatures")
 
     texts = signed.where(F.size("bands") > 0).groupBy("text_key", "bands").agg(F.min("node").alias("node"), F.min("length").alias("length"))
@@ -287,47 +308,55 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, id_column: str
     placed, tried, turn = members.withColumn("class", F.col("node")), None, 0
     while True:
         # The lowest id after flipping its bits by a hash of the bucket is a random member.
-        named_now = PIVOTS[min(turn, len(PIVOTS) - 1)]
-        draws = [F.min(F.struct(F.xxhash64("bucket", F.lit(turn), F.lit(k)).bitwiseXOR(F.col("node")), "node", "class", "length")) for k in range(named_now)]
+        draws = [F.min(F.struct(F.xxhash64("bucket", F.lit(turn), F.lit(k)).bitwiseXOR(F.col("node")), "node", "class", "length")) for k in range(PIVOTS)]
         pivots = (placed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.array(*draws).alias("draws"))
                   .where("low < high").select("bucket", F.explode("draws").alias("x"))
                   .select("bucket", F.col("x.node").alias("pivot"), F.col("x.class").alias("pivot_class"),
                           F.col("x.length").alias("pivot_length")))
         # Texts can't be alike to the threshold if the number of their shingles differs by more than that.
         comparable = F.least("length", "pivot_length") >= threshold * F.greatest("length", "pivot_length") - 1e-9
-        pairs = (placed.join(pivots, "bucket").where((F.col("class") != F.col("pivot_class")) & comparable)
-                 .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"),
-                         F.least("class", "pivot_class").alias("one"), F.greatest("class", "pivot_class").alias("two")).distinct())
+        met = (placed.join(pivots, "bucket").where((F.col("class") != F.col("pivot_class")) & comparable)
+               .groupBy("node", "pivot").agg(F.count("*").alias("buckets"), F.min("class").alias("class"), F.min("pivot_class").alias("pivot_class")))
         if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = saved(pairs, spark, "pairs", entries * PIVOTS[0])
+            met = met.join(tried, ["node", "pivot"], "left_anti")
+        best = F.max(F.struct("buckets", F.xxhash64("node", "pivot").alias("draw"), "pivot", "class", "pivot_class"))
+        chosen = saved(met.groupBy("node").agg(best.alias("x")).select("node", "x.*"), spark, "pairs", entries)
+        pairs = chosen.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"),
+                              F.least("class", "pivot_class").alias("one"), F.greatest("class", "pivot_class").alias("two")).distinct()
         links = alike(pairs)
         if not links.isEmpty():
             placed = join_classes(placed, links)
-        elif turn >= len(PIVOTS) - 1:
+        elif turn:
             break
-        tried = pairs.select("a", "b") if tried is None else tried.union(pairs.select("a", "b"))
+        tried = chosen.select("node", "pivot") if tried is None else tried.union(chosen.select("node", "pivot"))
         turn += 1
-    links = alike(saved(_remaining_pairs(spark, placed, sets, threshold, entries), spark, "remaining-pairs", entries * PIVOTS[0]))
+    links = alike(saved(_remaining_pairs(spark, placed, sets, threshold, entries), spark, "remaining-pairs", entries * PIVOTS))
     if not links.isEmpty():
         placed = join_classes(placed, links)
     labels = placed.where("node <> class").select("node", "class").distinct()
 
     classes = texts.select("text_key", "node")
-    classes = classes.join(labels, "node", "left").select("text_key", F.coalesce("class", "node").alias("class_id"))
-    wordy = F.when(F.size("bands") > 0, F.col("text_key"))
-    return (signed.select("doc_id", "node", wordy.alias("text_key")).join(classes, "text_key", "left")
-            .select("doc_id", F.coalesce("class_id", "node").alias("class_id")))
+    classes = classes.join(labels, "node", "left").select("text_key", F.coalesce("class", "node").alias("text_class"))
+    found = (signed.select("doc_id", "node", "text_key", (F.size("bands") > 0).alias("wordy")).join(classes, "text_key", "left")
+             .select("doc_id", "text_key", F.when(F.col("wordy"), F.col("text_class")).otherwise(F.col("node")).alias("class")))
+    if not ambiguous:
+        return found
+    found = materialize(found, spark, "classes")
+    return found.join(found.groupBy("class").agg(F.min("doc_id").alias("lowest")), "class")
 
 
 def one_per_class(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:
-    """``docs`` without near copies: of each class the document with the lowest id stays.
+    """``docs`` without near copies: of each class the document with the lowest id stays, of its texts the first by hash.
 
-    ``docs`` has doc_id and text; further columns stay as they are. Of rows that repeat an id in a class, one
-    stays. Documents without an id stay, as nothing tells which of them to drop.
+    ``docs`` has doc_id and text; all columns stay as they are. Of rows that repeat an id and a text, one stays; unlike
+    texts that share an id all stay. Documents without an id stay, as nothing tells which of them to drop.
     """
-    classes = near_duplicate_classes(spark, docs, **options)
-    dropped = classes.where("doc_id <> class_id").select("doc_id").distinct()
-    repeated = classes.where("doc_id = class_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    single = docs.join(dropped.union(repeated), "doc_id", "left_anti").select(docs.columns)
-    return single.union(docs.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
+    named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    classes = text_classes(spark, named, **options).where("doc_id is not null")
+    texts = materialize(classes.groupBy("class", "doc_id", "text_key").agg(F.count("*").alias("times")), spark, "class-texts")
+    first = texts.groupBy("class").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
+    marked = texts.join(first, "class").withColumn("stays", F.col("first") == F.struct("doc_id", "text_key"))
+    apart = marked.where("not stays or times > 1").select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), "stays")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("__id"), text_key(F.col("text").cast("string")).alias("__key"))
+    repeated = rows.join(apart.where("stays").select("__id", "__key"), ["__id", "__key"], "left_semi").dropDuplicates(["__id", "__key"])
+    return rows.join(apart.select("__id", "__key"), ["__id", "__key"], "left_anti").select("row.*").union(repeated.select("row.*"))
