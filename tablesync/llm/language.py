@@ -17,12 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablesync.llm.pieces import ragged
 from tablesync.llm.words import Texts, text_slices
 
 #: N-grams are told apart by this many bits of a hash.
 BITS = 12
 #: Labelled documents of each language that a model learns from, at most, and landmarks among them.
 TRAINING_ROWS, LANDMARKS = 400, 48
+#: Longer texts are scored in pieces of about this many bytes, so that their length does not count.
+PIECE_BYTES = 4096
 UNKNOWN = "und"
 
 _FOLD = np.full(256, 0x20, np.uint32)
@@ -96,12 +99,12 @@ def train_languages(docs: DataFrame, most: int = TRAINING_ROWS, landmarks: int =
     """Learn from ``docs`` with doc_id, text and lang.
 
     Of each language, up to ``most`` documents with the lowest hashes of their ids are taken; only their
-    packed n-gram bits (3 kB each) reach the driver. Documents without text, letters or lang are ignored.
+    packed n-gram bits (3 kB each) reach the driver. Their ids are sent to all tasks, so that no text is shuffled. Documents without text, letters or lang are ignored.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (docs.where(F.col("lang").isNotNull() & has_letters(F.col("text"))).select("doc_id", "lang")
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= most))
-    rows = (docs.select("doc_id", F.lower("text").alias("text"), "lang").join(chosen, ["doc_id", "lang"])
+    rows = (docs.select("doc_id", F.lower("text").alias("text"), "lang").join(F.broadcast(chosen), ["doc_id", "lang"])
             .select("place", "lang", "text").repartition("place").sortWithinPartitions("place").select("lang", "text")
             .mapInArrow(_observe, "lang string, grams binary").toPandas().drop_duplicates())
     # Sorted by their bits, which are as good as random, the same documents give the same model.
@@ -114,6 +117,22 @@ def has_letters(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
+def average_scores(model: LanguageModel, texts: Texts, rows: np.ndarray) -> np.ndarray:
+    """Scores of the texts in ``rows``, each the average over all its consecutive pieces by their length."""
+    sizes = np.diff(texts.offsets)[rows]
+    pieces = -(-sizes // PIECE_BYTES)
+    owner = np.repeat(np.arange(len(rows)), pieces)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    starts, ends = (texts.offsets[rows][owner] + sizes[owner] * (place + k) // pieces[owner] for k in (0, 1))
+    total = np.zeros((len(rows), len(model.languages)))
+    for at in range(0, len(owner), 256):
+        own = slice(at, at + 256)
+        data = texts.data[ragged(starts[own], (ends - starts)[own])]
+        part = Texts(data, np.concatenate([[0], np.cumsum((ends - starts)[own])]))
+        np.add.at(total, owner[own], model.scores(ngram_presence(part)) * (ends - starts)[own, None])
+    return total / sizes[:, None]
+
+
 def predict_languages(docs: DataFrame, model: LanguageModel, carry: list[str] | None = None) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1), from the text alone.
 
@@ -130,12 +149,9 @@ def predict_languages(docs: DataFrame, model: LanguageModel, carry: list[str] |
         for batch, texts in text_slices(batches, "__lower"):
             best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
             known = np.flatnonzero(batch.column("__letters").to_numpy(zero_copy_only=False)) if model.languages else []
-            for at in range(0, len(known), 256):
-                rows = known[at:at + 256]
-                own = np.concatenate([np.arange(*texts.offsets[[r, r + 1]]) for r in rows])
-                part = Texts(texts.data[own], np.concatenate([[0], np.cumsum(np.diff(texts.offsets)[rows])]))
-                scores = model.scores(ngram_presence(part))
-                best[rows], score[rows] = scores.argmax(axis=1), scores.max(axis=1)
+            if len(known):
+                average = average_scores(model, texts, known)
+                best[known], score[known] = average.argmax(axis=1), average.max(axis=1)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in carry), names.take(pa.array(best)), pa.array(score)], [*carry, *added])
 
     fields = "".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}, " for f in docs.schema.fields if f.name in carry)

@@ -110,7 +110,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS)
     """
     sample = (labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.max("quality").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    rows = (docs.select("doc_id", "text").join(sample, "doc_id").select(F.col("label").cast("double").alias("label"), "text")
+    rows = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(F.col("label").cast("double").alias("label"), "text")
             .mapInArrow(_measure, "label double, " + ", ".join(f"{x} long" for x in STATISTICS)).toPandas())
     # Rows arrive in any order; sorted, the same rows give the same trees.
     rows = rows.sort_values(list(rows.columns))
