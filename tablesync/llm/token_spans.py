@@ -9,6 +9,7 @@ characters, for the first of them if several do. Counts of the parts thus sum to
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,21 @@ from tablesync.llm.words import SLICE_BYTES, Texts
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: Runs of white space so long that the splitting pattern would run out of memory; a run's last character may belong to
+#: the token after it, all others are one piece of their own.
+_LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
+
+
+def encode_whole(text: str, encoding, unsplit) -> np.ndarray:
+    """Token ids of a text; ``unsplit`` has the vocabulary of ``encoding`` and takes any text as one piece."""
+    ids, at = [], 0
+    for blank in _LONG_BLANK.finditer(text):
+        end = blank.end() - (blank.end() < len(text))
+        ids += [encoding.encode_to_numpy(text[at:blank.start()], disallowed_special=()), unsplit.encode_to_numpy(text[blank.start():end], disallowed_special=())]
+        at = end
+    return np.concatenate([*ids, encoding.encode_to_numpy(text[at:], disallowed_special=())])
+
+
 def lines(text: Column) -> Column:
     """The lines of a text, each with its line break; a null or empty text has one empty line."""
     return F.split(F.coalesce(text, F.lit("")), r"(?<=\n)")
@@ -71,7 +87,8 @@ def token_counts(docs: DataFrame, ranks_path: str, parts: Column, pattern: str =
     ``parts`` is an array of strings: fields, or sections such as :func:`lines`. The document's text is
     their concatenation; ``start`` and ``end`` are positions in it, in characters. A null part is empty;
     an empty part has no tokens; a document whose array is null or empty has no row. ``ranks_path``
-    names a file of byte-level merge ranks, which is read once here and sent to the executors.
+    names a file of byte-level merge ranks, which is read once here and sent to the executors. ``pattern`` must split white
+    space as :data:`SPLIT` does; runs of it of any length are counted.
     """
     with open(ranks_path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in file)}
@@ -82,10 +99,11 @@ def token_counts(docs: DataFrame, ranks_path: str, parts: Column, pattern: str =
         import tiktoken
 
         encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        unsplit = tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
         for batch, first, texts in part_slices(batches, "parts"):
             raw = texts.data.tobytes()
             bounds = texts.offsets[first].tolist()
-            ids = [encoding.encode_to_numpy(raw[a:b].decode(), disallowed_special=()) for a, b in zip(bounds[:-1], bounds[1:])]
+            ids = [encode_whole(raw[a:b].decode(), encoding, unsplit) for a, b in zip(bounds[:-1], bounds[1:])]
             ends = np.cumsum(sizes[np.concatenate([*ids, np.zeros(0, np.uint32)])])
             starts = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
             characters = np.concatenate([[0], np.cumsum((texts.data & 0xC0) != 0x80)])

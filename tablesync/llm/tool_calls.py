@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -13,19 +14,27 @@ from tablesync.llm.saving import saved
 from tablesync.session import materialize
 
 #: Types that a schema may ask for, as JSON names them.
-TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "object": dict, "array": list}
+TYPES = {"null": type(None), "string": str, "integer": int, "number": (int, float), "boolean": bool, "object": dict, "array": list}
 
 
 def canonical(value: object) -> str:
-    """JSON with sorted keys, no blanks and plain characters, the same for equal values."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    """JSON with sorted keys, no blanks and plain characters, the same for equal values; halves of characters are escaped."""
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
+def _is_of_type(value: object, wanted: str) -> bool:
+    if isinstance(value, bool):
+        return wanted == "boolean"
+    return isinstance(value, TYPES[wanted]) if wanted in TYPES else True
 
 
 def argument_problem(arguments: object, schema: dict | None) -> str | None:
     """What is wrong with a call's arguments, or None.
 
-    A schema has ``properties`` (name to ``{"type": ..., "enum": [...]}``) and ``required`` names. Arguments
-    that it does not name are a problem, as is a tool without a schema.
+    A schema may have ``properties`` (name to ``{"type": ..., "enum": [...]}``, both optional, the type also a list) and
+    ``required`` names. Arguments that its properties do not name are a problem, as is a tool without a schema; a schema
+    without properties takes any arguments.
     """
     if schema is None:
         return "unknown tool"
@@ -34,11 +43,14 @@ def argument_problem(arguments: object, schema: dict | None) -> str | None:
     for name in schema.get("required", []):
         if name not in arguments:
             return f"missing argument: {name}"
-    for name, value in sorted(arguments.items()):
-        if name not in schema["properties"]:
+    properties = schema.get("properties")
+    for name, value in sorted(arguments.items()) if properties is not None else ():
+        if name not in properties:
             return f"unknown argument: {name}"
-        wanted = schema["properties"][name]
-        if not isinstance(value, TYPES[wanted["type"]]) or (isinstance(value, bool) and wanted["type"] in ("integer", "number")):
+        wanted = properties[name] if isinstance(properties[name], dict) else {}
+        types = wanted.get("type", [])
+        types = [types] if isinstance(types, str) else types
+        if types and not any(_is_of_type(value, kind) for kind in types):
             return f"wrong type: {name}"
         if "enum" in wanted and value not in wanted["enum"]:
             return f"value not allowed: {name}"
