@@ -17,16 +17,21 @@ from tablesync.tables import table
 LEAST_LANGUAGE_SCORE = 0.3
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """doc_id, text and source, and each document's own row apart from them, so that no added column can replace one of its own."""
+    return docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text", "source")
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that pass the fixed rules and the trees trained on labelled quality."""
     trees = quality.train_quality(docs, table(spark, root, "labels"))
-    return quality.judge_quality(docs, trees).where("kept").select(docs.columns)
+    return quality.judge_quality(whole_rows(docs), trees, carry=["row"]).where("kept").select("row.*")
 
 
 def documents_in_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents in one of the languages that the labelled ones are in; ``lang`` stays as it was given."""
-    judged = language.predict_languages(docs, language.train_languages(docs))
-    return judged.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
+    judged = language.predict_languages(whole_rows(docs), language.train_languages(docs), carry=["row"])
+    return judged.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("row.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -37,8 +42,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 def mixed_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Sources in their target shares; a document that the mix takes twice has two rows."""
     plan = mixing.plan_mix(spark, docs, jobs.SOURCE_WEIGHTS, jobs.MIX_SHARE)
-    taken = mixing.take_mix(docs, plan).where("copies > 0")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    taken = mixing.take_mix(whole_rows(docs), plan).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
