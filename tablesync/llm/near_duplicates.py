@@ -11,10 +11,13 @@ of darts depends on the length of the signature, not on the length of the text.
 coordinate with a probability equal to their similarity. Texts that agree in all coordinates of a
 band share a bucket.
 
-A bucket is never expanded to all its pairs. In each round every bucket names a few random members, and
-the members of other classes are compared with them exactly, by their whole sets of shingles. As every
-text stands in one bucket for each band, it meets many members of a large group in a round. Rounds
-end when one with the most random members finds no further link.
+A bucket is never expanded to all its pairs. First every bucket names one member, by an order that all buckets
+share, and a text is compared with the one that most of its buckets name. So the texts of a large group meet the
+same few members, and most of the group is one class after a single comparison each. In each further round a
+bucket names a few random members, and every other class in it sends one member of its own to meet them. Two
+classes compare no more pairs in a round than a bucket names members, however many texts they have and buckets they share, and
+none once a link has joined them. All comparisons are exact, by whole sets of shingles. Rounds end when few of the
+pairs compared are still alike.
 
 What then still shares a bucket across classes is settled exactly. Texts alike to the threshold have one of
 their rarest shingles in common, if each names as many as it may lack. A text is compared with all members of
@@ -38,9 +41,11 @@ from tablesync.session import materialize
 #: A pair at similarity 0.8 shares no bucket with a probability of (1 - 0.8**6)**27 = 0.0003.
 BANDS, ROWS = 27, 6
 
-#: Random members that each bucket names in the first, second and all further rounds. Most links are found with
-#: few; the many of the last rounds meet every member of a small bucket, and the rare links within a large one.
-PIVOTS = (2, 8, 32)
+#: Random members that each bucket names in the round after the first comparison and in all further ones.
+PIVOTS = (2, 8)
+
+#: Rounds end with the first one in which one pair in so many, or fewer, is alike; what is left is settled exactly.
+FEW_LINKS = 100
 
 #: Members of a class that one task compares with the texts that ask for it.
 _MEMBERS_PER_TASK = 500
@@ -286,7 +291,8 @@ def text_classes(spark: SparkSession, named: DataFrame, threshold: float = 0.8,
 
     texts = signed.where(F.size("bands") > 0).groupBy("text_key", "bands").agg(F.min("node").alias("node"), F.min("length").alias("length"))
     members = texts.select("node", "length", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    shared = (members.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("node"), "node", "length")).alias("x"))
+              .where("n > 1").select("bucket", F.col("x.node").alias("first"), F.col("x.length").alias("first_length")))
     members = saved(members.join(shared, "bucket"), spark, "buckets", signed.count() * bands)
     entries = members.count()
 
@@ -306,30 +312,38 @@ def text_classes(spark: SparkSession, named: DataFrame, threshold: float = 0.8,
         return saved(placed.join(joined, "class", "left").select("bucket", "node", "length", F.coalesce("component", "class").alias("class")),
                      spark, "classes", entries)
 
-    placed, tried, turn = members.withColumn("class", F.col("node")), None, 0
-    while True:
-        # The lowest id after flipping its bits by a hash of the bucket is a random member.
-        named_now = PIVOTS[min(turn, len(PIVOTS) - 1)]
-        draws = [F.min(F.struct(F.xxhash64("bucket", F.lit(turn), F.lit(k)).bitwiseXOR(F.col("node")), "node", "class", "length")) for k in range(named_now)]
+    # Texts can't be alike to the threshold if the number of their shingles differs by more than that.
+    comparable = lambda one, two: F.least(one, two) >= threshold * F.greatest(one, two) - 1e-9
+
+    def meetings(placed: DataFrame, turn: int) -> DataFrame:
+        """Pairs ``a``, ``b`` that share a bucket but not their classes ``one`` and ``two``; a few for each two classes."""
+        some = range(PIVOTS[min(turn, len(PIVOTS) - 1)])
+        draws = [F.min(F.struct(F.xxhash64("node", F.lit(turn), F.lit(k)), "node", "class", "length")) for k in some]
         pivots = (placed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.array(*draws).alias("draws"))
-                  .where("low < high").select("bucket", F.explode("draws").alias("x"))
-                  .select("bucket", F.col("x.node").alias("pivot"), F.col("x.class").alias("pivot_class"),
-                          F.col("x.length").alias("pivot_length")))
-        # Texts can't be alike to the threshold if the number of their shingles differs by more than that.
-        comparable = F.least("length", "pivot_length") >= threshold * F.greatest("length", "pivot_length") - 1e-9
-        pairs = (placed.join(pivots, "bucket").where((F.col("class") != F.col("pivot_class")) & comparable)
-                 .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"),
-                         F.least("class", "pivot_class").alias("one"), F.greatest("class", "pivot_class").alias("two")).distinct())
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = saved(pairs, spark, "pairs", entries * PIVOTS[0])
+                  .where("low < high").select("bucket", F.explode(F.array_distinct(F.transform("draws", lambda x: x.dropFields("col1")))).alias("pivot")))
+        speakers = placed.groupBy("bucket", "class").agg(F.min(F.struct(F.xxhash64("bucket", "node", F.lit(turn)), "node", "length")).alias("own"))
+        met = (speakers.join(pivots, "bucket").where((F.col("class") != F.col("pivot.class")) & comparable("own.length", "pivot.length"))
+               .select(F.least("class", "pivot.class").alias("one"), F.greatest("class", "pivot.class").alias("two"),
+                       F.struct(F.least("own.node", "pivot.node").alias("a"), F.greatest("own.node", "pivot.node").alias("b")).alias("pair")))
+        chosen = [F.min(F.struct(F.xxhash64("pair", F.lit(k)), "pair")).getField("pair") for k in some]
+        return met.groupBy("one", "two").agg(F.array_distinct(F.array(*chosen)).alias("pairs")).select("one", "two", F.explode("pairs").alias("pair")).select("pair.*", "one", "two")
+
+    placed = members.select("bucket", "node", "length", F.col("node").alias("class"))
+    tried = (members.where((F.col("node") != F.col("first")) & comparable("length", "first_length"))
+             .groupBy("node").agg(F.mode("first", True).alias("first")).select(F.least("node", "first").alias("a"), F.greatest("node", "first").alias("b")).distinct())
+    tried = saved(tried, spark, "pairs", entries)
+    links, turn = alike(tried.select("a", "b", F.col("a").alias("one"), F.col("b").alias("two"))), 0
+    if not links.isEmpty():
+        placed = join_classes(placed, links)
+    while True:
+        pairs = saved(meetings(placed, turn).join(tried, ["a", "b"], "left_anti"), spark, "pairs", entries)
         links = alike(pairs)
-        if not links.isEmpty():
+        n_links = links.count()
+        if n_links:
             placed = join_classes(placed, links)
-        elif turn >= len(PIVOTS) - 1:
+        if n_links * FEW_LINKS <= pairs.count():
             break
-        tried = pairs.select("a", "b") if tried is None else tried.union(pairs.select("a", "b"))
-        turn += 1
+        tried, turn = tried.union(pairs.select("a", "b")), turn + 1
     links = alike(saved(_remaining_pairs(spark, placed, sets, threshold, entries), spark, "remaining-pairs", entries * PIVOTS[0]))
     if not links.isEmpty():
         placed = join_classes(placed, links)
