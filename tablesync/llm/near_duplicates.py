@@ -172,6 +172,8 @@ def _rarest(threshold: float, counts: np.ndarray):
     """The rarest shingles of each text, one more than it may lack in a text alike to the threshold.
 
     Any order that is the same for all texts loses no pair; the rarest first bring the fewest needless ones.
+    The shorter text of a pair may lack fewer: at least ``2 * threshold / (1 + threshold)`` of its shingles are in
+    both. The shingles that it has to name as the shorter one are marked ``early``. ``size`` counts all of the text.
     """
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, packed in text_slices(batches, "items"):
@@ -182,8 +184,10 @@ def _rarest(threshold: float, counts: np.ndarray):
             sizes = np.bincount(owner, minlength=len(sizes))
             place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             named = place <= (sizes - np.ceil(threshold * sizes - 1e-9))[owner]
+            early = place <= (sizes - np.ceil(2 * threshold / (1 + threshold) * sizes - 1e-9))[owner]
             texts = batch.select(["node", "class", "length", "members"]).take(pa.array(owner[named]))
-            yield pa.RecordBatch.from_arrays([*texts.columns, pa.array(items[named])], [*texts.schema.names, "item"])
+            yield pa.RecordBatch.from_arrays([*texts.columns, pa.array(items[named]), pa.array(sizes[owner][named]), pa.array(early[named])],
+                                             [*texts.schema.names, "item", "size", "early"])
     return choose
 
 
@@ -214,14 +218,18 @@ def _remaining_pairs(spark: SparkSession, placed: DataFrame, sets: DataFrame, th
     seen = whole.select("items").mapInArrow(_occurrences, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(1 << _COUNT_BITS, np.int64)
     counts[seen["cell"].to_numpy()] = seen["n"].to_numpy()
-    rare = materialize(whole.mapInArrow(_rarest(threshold, counts), f"{texts}, item long"), spark, "rare-shingles")
+    rare = materialize(whole.mapInArrow(_rarest(threshold, counts), f"{texts}, item long, size long, early boolean"), spark, "rare-shingles")
 
     # The smaller of two classes asks for the larger one, so the members of the largest never ask.
     asking = rare.where(F.col("class") != (largest["class"] if largest else 0))
     named = (rare.groupBy("item", F.col("class").alias("other"), F.col("members").alias("others"))
-             .agg(F.min("length").alias("shortest"), F.max("length").alias("longest")))
+             .agg(F.min("size").alias("shortest"), F.max("size").alias("longest"),
+                  F.min(F.when(F.col("early"), F.col("size"))).alias("early_shortest"), F.max(F.when(F.col("early"), F.col("size"))).alias("early_longest")))
     larger = F.struct("members", "class") < F.struct(F.col("others").alias("members"), F.col("other").alias("class"))
-    within = (F.col("longest") >= threshold * F.col("length") - 1e-9) & (F.col("length") >= threshold * F.col("shortest") - 1e-9)
+    # Either the asking text is the shorter one and names the shingle early, or a member of the class does.
+    size = F.col("size")
+    within = ((F.col("early") & (F.col("longest") >= size) & (size >= threshold * F.col("shortest") - 1e-9))
+              | ((F.col("early_shortest") <= size) & (F.col("early_longest") >= threshold * size - 1e-9)))
     asked = (asking.join(named, "item").where(larger & within)
              .select(F.col("node").alias("one"), F.col("length").alias("one_length"), F.col("class").alias("one_class"), F.col("other").alias("class"), "others").distinct())
     # Large classes are cut into parts, each of which meets all the texts that ask for the class.
