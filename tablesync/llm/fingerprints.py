@@ -113,11 +113,13 @@ def compare_edited(spark: SparkSession, docs: DataFrame, radius: int = RADIUS, e
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     order = materialize(following_ids(spark, texts.select("doc_id", F.length("text").alias("n_chars"))), spark, "order")
-    asked = order.select(F.col("doc_id").alias("by"), F.col("next_id").alias("doc_id"), F.expr("n_chars div 3").alias("take"))
-    heads = (texts.join(asked, "doc_id").select(F.col("by").alias("doc_id"), F.expr("substring(text, 1, int(take))").alias("head"))
-             .groupBy("doc_id").agg(F.min("head").alias("head")))
+    # A struct is never null, so both joins read the same rows, and Spark shuffles the texts once for the two.
+    keyed = texts.select(F.struct("doc_id").alias("key"), "text")
+    asked = order.select(F.col("doc_id").alias("by"), F.struct(F.col("next_id").alias("doc_id")).alias("key"), F.expr("n_chars div 3").alias("take"))
+    heads = (keyed.join(asked, "key").select(F.col("by").alias("doc_id"), F.expr("substring(text, 1, int(take))").alias("head"))
+             .groupBy("doc_id").agg(F.min("head").alias("head")).select(F.struct("doc_id").alias("key"), "head"))
     edited = F.expr("concat(substring(text, 1, int(length(text) - length(text) div 3)), substring(coalesce(head, ''), 1, int(length(text) div 3)))")
-    versions = (texts.join(heads, "doc_id", "left").withColumn("edited", edited)
+    versions = (keyed.join(heads, "key", "left").withColumn("doc_id", F.col("key.doc_id")).withColumn("edited", edited)
                 .select("doc_id", F.xxhash64("text").alias("text_hash"), F.length("text").cast("long").alias("n_chars"),
                         F.sha2("edited", 256).alias("edited_sha256"),
                         F.explode(F.array(F.struct(F.lit(0).alias("edit"), "text"), F.struct(F.lit(1).alias("edit"), F.col("edited").alias("text")))).alias("x"))
