@@ -61,7 +61,8 @@ def close_counts(prints: DataFrame, queries: DataFrame, radius: int = RADIUS) ->
 
     Both have ``high`` and ``low``. A fingerprint is cut into at least ``radius + 2`` blocks, of which at least two
     are the same in any close one. There is a table for each pair of blocks, keyed by both; only rows with an equal
-    key are compared. Equal fingerprints are counted first and compared once.
+    key are compared. Equal fingerprints are counted first and compared once. The tables are joined by sorting, as
+    Spark takes them for no larger than the fingerprints they are made of and would broadcast millions of rows.
     """
     if not 1 <= radius <= 30:
         raise ValueError("radius must be from 1 to 30")
@@ -81,7 +82,7 @@ def close_counts(prints: DataFrame, queries: DataFrame, radius: int = RADIUS) ->
     same = F.array(*(a == b for a, b in zip(keys("high", "low"), keys("q_high", "q_low"))))
     first = F.array_position(same, F.lit(True)) - 1
     near = differing_bits((F.col("high"), F.col("low")), (F.col("q_high"), F.col("q_low"))) <= radius
-    return (asked.join(rows, ["table", "key"]).where(near & (first == F.col("table")))  # once for each pair
+    return (asked.hint("merge").join(rows, ["table", "key"]).where(near & (first == F.col("table")))  # once for each pair
             .groupBy(F.col("q_high").alias("high"), F.col("q_low").alias("low")).agg(F.sum("n").alias("n_close")))
 
 

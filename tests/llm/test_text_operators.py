@@ -210,6 +210,13 @@ def test_close_fingerprints_match_brute_force(spark):
         assert got == {halves(p): sum((p ^ q).bit_count() <= radius for q in prints) for p in prints}
 
 
+def test_search_tables_are_not_broadcast(spark):
+    table = spark.range(100).selectExpr("xxhash64(id) as high", "xxhash64(id, 1) as low")
+    found = fingerprints.close_counts(table, table)
+    assert "SortMergeJoin" in (plan := found._jdf.queryExecution().executedPlan().toString()) and "Broadcast" not in plan
+    assert found.count() == 100
+
+
 def test_most_copies_with_one_word_replaced_are_close(spark):
     rng = np.random.default_rng(8)
     texts = []
