@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from tablesync.operators import runs
 from tablesync.operators.runtime_model import score_loads
-from tablesync.session import prepare, work_dir
+from tablesync.session import materialize, prepare, work_dir
 from tablesync.tables import table
 
+#: Run summaries that one task writes, each to a file of its own.
+DOCUMENTS_PER_TASK = 200
+
 LATEST_TRIES_SQL = """
 SELECT dag_id, run_id, task_id, try_number, state FROM (
   SELECT *, row_number() OVER (PARTITION BY dag_id, run_id, task_id ORDER BY try_number DESC, attempt_id DESC) AS rn
@@ -41,18 +44,21 @@ def daily_run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per run: final state of every expected task and the succeeded, failed and skipped lists.
 
     Each run's summary is also saved as one JSON document under a folder per DAG, carrying the
-    run's logical date and the time it was generated.
+    run's logical date and the time it was generated. The result is the table that the documents are written from,
+    as reading one small file for each run takes longer than all else.
     """
     prepare(spark)
-    summary = runs.run_summary(table(spark, root, "task_attempts"))
+    summary = materialize(runs.run_summary(table(spark, root, "task_attempts")), spark, "run-summary-rows")
     docs = summary.select(
         "dag_id", "run_id", "states", "ok", "failed", "skipped",
         runs.run_date_of(F.col("run_id")).cast("string").alias("execution_date"),
         F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("generated_at"),
     )
     path = work_dir(spark, "run-summaries")
-    docs.write.partitionBy("dag_id", "run_id").mode("error").json(path)
-    return spark.read.schema(docs.schema).json(path).select("dag_id", "run_id", "states", "ok", "failed", "skipped")
+    # Tasks move their own documents into place; otherwise they are all moved one by one at the end of the job.
+    (docs.repartition(1 + summary.count() // DOCUMENTS_PER_TASK, "dag_id", "run_id").write.partitionBy("dag_id", "run_id")
+     .option("mapreduce.fileoutputcommitter.algorithm.version", "2").mode("error").json(path))
+    return summary
 
 
 DAILY_RUN_SUMMARY_SQL = f"""

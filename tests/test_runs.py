@@ -150,6 +150,16 @@ def test_daily_run_summary_writes_one_document_per_run(spark, data_root):
     assert len(lines) >= n_runs and all("execution_date" in d and "generated_at" in d and "states" in d for d in lines)
 
 
+def test_daily_run_summary_reads_no_file_for_each_run(spark, scratch):
+    from tablesync.jobs import runs as run_jobs
+
+    spark.range(60).selectExpr("id as attempt_id", "'d' as dag_id", "concat('2024-01-01_', id) as run_id", "'t' as task_id", "1 as try_number",
+                               "if(id = 7, null, 'success') as state").write.parquet(f"{scratch}/task_attempts.parquet")
+    out = run_jobs.daily_run_summary(spark, scratch)
+    assert len(out.inputFiles()) < 60
+    assert {r.run_id: r.states for r in out.collect()} == {f"2024-01-01_{i}": {"t": None if i == 7 else "success"} for i in range(60)}
+
+
 def test_grid_holds_any_number_of_tasks(spark):
     tasks = spark.range(10_001).selectExpr("id as attempt_id", "'d' as dag_id", "if(id = 0, 'r1', 'r2') as run_id", "concat('t', id) as task_id",
                                            "1 as try_number", "'success' as state")
