@@ -23,6 +23,8 @@ from tablesync.llm.words import span_hashes, text_slices, word_spans
 
 #: Words with more parts than this are merged by :meth:`Merges.merge_long`, as scanning costs the square of their length.
 SHORT = 64
+#: Encoded words that a worker keeps before it begins anew, some 30 MB.
+KEPT_WORDS = 1_000_000
 #: Ids that are decoded at a time.
 _IDS = 1 << 20
 
@@ -162,6 +164,32 @@ class Merges:
         return ids, np.bincount(np.repeat(owner[part], counts), minlength=count)
 
 
+class EncodedWords:
+    """Ids of the words met so far, by the hashes of the words: most words of a text have been in earlier ones."""
+
+    def __init__(self):
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.starts, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def missing(self, hashes: np.ndarray) -> np.ndarray:
+        """The places of those of the sorted ``hashes`` that are not here."""
+        at = np.searchsorted(self.hashes, hashes)
+        return np.flatnonzero(np.append(self.hashes, np.uint64(0))[at] != hashes) if len(self.hashes) else np.arange(len(hashes))
+
+    def add(self, hashes: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        """Add words that are not here yet: their sorted hashes, ids one word after another, and their number in each."""
+        places = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, places, hashes)
+        self.starts = np.insert(self.starts, places, len(self.ids) + np.cumsum(counts) - counts)
+        self.counts = np.insert(self.counts, places, counts)
+        self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each word start, and their number."""
+        at = np.searchsorted(self.hashes, hashes)
+        return self.starts[at], self.counts[at].astype(np.int64)
+
+
 class TokenStrings:
     """Decoding for a tokenizer file without a rule for it: token strings with a space between."""
 
@@ -182,6 +210,7 @@ class TokenStrings:
 
 
 _loaded: dict[int, Merges] = {}
+_encoded: dict[int, EncodedWords] = {}
 
 
 def _merges(spec: str) -> Merges:
@@ -192,6 +221,14 @@ def _merges(spec: str) -> Merges:
     return _loaded[key]
 
 
+def _encoded_words(spec: str) -> EncodedWords:
+    """The worker's own words, begun anew once there are many."""
+    key = hash(spec)
+    if key not in _encoded or len(_encoded[key].hashes) > KEPT_WORDS:
+        _encoded[key] = EncodedWords()
+    return _encoded[key]
+
+
 def _fields(df: DataFrame, names: list[str]) -> str:
     return "".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}, " for f in df.schema.fields if f.name in names)
 
@@ -212,10 +249,14 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, carry: list[str] | None =
         merges = _merges(spec)
         for batch, texts in text_slices(batches):
             starts, ends, first = word_spans(texts)
-            _, at, which = np.unique(span_hashes(texts.prefix_hashes(), starts, ends), return_index=True, return_inverse=True)
-            words = [texts.data[a:b].tobytes().decode(errors="replace") for a, b in zip(starts[at].tolist(), ends[at].tolist())]
-            ids, counts = merges.encode_words(words)
-            ids = ids[ragged((np.cumsum(counts) - counts)[which], counts[which])].astype("<u4")
+            hashes, at, which = np.unique(span_hashes(texts.prefix_hashes(), starts, ends), return_index=True, return_inverse=True)
+            known = _encoded_words(spec)
+            new = known.missing(hashes)
+            if len(new):
+                words = [texts.data[a:b].tobytes().decode(errors="replace") for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist())]
+                known.add(hashes[new], *merges.encode_words(words))
+            begins, counts = known.find(hashes)
+            ids = known.ids[ragged(begins[which], counts[which])].astype("<u4")
             offsets = 4 * np.concatenate([[0], np.cumsum(counts[which])])[first]
             packed = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids)])
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in carry), packed], [*carry, "token_ids"])

@@ -46,6 +46,20 @@ def test_merged_tokens_match_the_tokenizer(documents):
         assert row.decoded == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_words_met_before_are_not_encoded_again():
+    with open(vocabulary_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        own = merges.Merges(file.read())
+    known, words = merges.EncodedWords(), {11: "the", 7: "running", 30: "naïve", 2: "unbelievable", 19: "x1234"}
+    for some, new in (([], []), ([7, 30], [7, 30]), ([2, 7, 11, 30], [2, 11]), ([2, 7, 11, 19, 30], [19]), ([7, 19], [])):
+        hashes = np.array(some, np.uint64)
+        missing = hashes[known.missing(hashes)]
+        assert missing.tolist() == new
+        if new:
+            known.add(missing, *own.encode_words([words[x] for x in new]))
+        for x, start, count in zip(some, *known.find(hashes)):
+            assert known.ids[start:start + count].tolist() == own.encode_words([words[x]])[0].tolist()
+
+
 def test_scanning_and_heap_give_the_same_merges():
     with open(vocabulary_file("word_bpe_49k.json"), encoding="utf-8") as file:
         own = merges.Merges(file.read())
