@@ -23,8 +23,8 @@ from tablesync.llm.words import span_hashes, text_slices, word_spans
 
 #: Words with more parts than this are merged by :meth:`Merges.merge_long`, as scanning costs the square of their length.
 SHORT = 64
-#: Encoded words that a worker keeps before it begins anew, some 30 MB.
-KEPT_WORDS = 1_000_000
+#: Encoded words that a worker keeps before it begins anew, some 10 MB, and words that it encodes at a time.
+KEPT_WORDS, NEW_WORDS = 300_000, 16_000
 #: Ids that are decoded at a time.
 _IDS = 1 << 20
 
@@ -252,9 +252,10 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, carry: list[str] | None =
             hashes, at, which = np.unique(span_hashes(texts.prefix_hashes(), starts, ends), return_index=True, return_inverse=True)
             known = _encoded_words(spec)
             new = known.missing(hashes)
-            if len(new):
-                words = [texts.data[a:b].tobytes().decode(errors="replace") for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist())]
-                known.add(hashes[new], *merges.encode_words(words))
+            for k in range(0, len(new), NEW_WORDS):
+                some = new[k:k + NEW_WORDS]
+                words = [texts.data[a:b].tobytes().decode(errors="replace") for a, b in zip(starts[at[some]].tolist(), ends[at[some]].tolist())]
+                known.add(hashes[some], *merges.encode_words(words))
             begins, counts = known.find(hashes)
             ids = known.ids[ragged(begins[which], counts[which])].astype("<u4")
             offsets = 4 * np.concatenate([[0], np.cumsum(counts[which])])[first]
