@@ -8,7 +8,6 @@ function words count little. All of it is built-in functions: terms are exploded
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -56,33 +55,49 @@ def differing_bits(one: tuple[Column, Column], two: tuple[Column, Column]) -> Co
     return F.bit_count(one[0].bitwiseXOR(two[0])) + F.bit_count(one[1].bitwiseXOR(two[1]))
 
 
-def close_counts(prints: DataFrame, queries: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """For each distinct fingerprint of ``queries``: ``n_close``, the rows of ``prints`` within ``radius`` bits of it.
+def search_tables(prints: DataFrame, queries: DataFrame, radius: int = RADIUS) -> tuple[DataFrame, DataFrame, Column]:
+    """``prints`` and ``queries`` with ``table`` and ``key``, and a condition that holds for each pair of close ones just once.
 
-    Both have ``high`` and ``low``. A fingerprint is cut into at least ``radius + 2`` blocks, of which at least two
-    are the same in any close one. There is a table for each pair of blocks, keyed by both; only rows with an equal
-    key are compared. Equal fingerprints are counted first and compared once. The tables are joined by sorting, as
-    Spark takes them for no larger than the fingerprints they are made of and would broadcast millions of rows.
+    ``prints`` has ``high`` and ``low``, ``queries`` has ``q_high`` and ``q_low``. Fingerprints are cut into blocks, about one
+    for each two bits of ``radius``, so that close ones differ in at most one bit of some block. There is a table for each
+    block. A print has one key in each, and a query also asks for all keys that differ from its own in one bit. As many
+    blocks as can be spared have to be equal.
     """
     if not 1 <= radius <= 30:
         raise ValueError("radius must be from 1 to 30")
-    each = (radius + 3) // 2  # blocks of one half
+    each = radius // 4 + 1  # blocks of one half
     cuts = [64 * k // each for k in range(each + 1)]
+    widths = [end - start for start, end in zip(cuts, cuts[1:])] * 2
+    equal = 4 * each - radius - 1
 
-    def keys(high: str, low: str) -> list[Column]:
-        blocks = [F.shiftrightunsigned(half, start).bitwiseAND(F.lit((1 << end - start) - 1))
-                  for half in (high, low) for start, end in zip(cuts, cuts[1:])]
-        return [F.shiftleft(one, 32).bitwiseOR(two) for one, two in combinations(blocks, 2)]
+    def blocks(high: str, low: str) -> list[Column]:
+        return [F.shiftrightunsigned(half, start).bitwiseAND(F.lit((1 << end - start) - 1)) if each > 1 else F.col(half)
+                for half in (high, low) for start, end in zip(cuts, cuts[1:])]
 
-    def tables(frame: DataFrame, high: str, low: str) -> DataFrame:
-        return frame.select("*", F.posexplode(F.array(*keys(high, low))).alias("table", "key"))
+    def asked_keys(table: int, block: Column) -> Column:
+        bits = [] if table < equal else [1 << k if k < 63 else -1 << 63 for k in range(widths[table])]
+        changes = F.array(*(F.lit(x).cast("long") for x in (0, *bits)))
+        return F.transform(changes, lambda x: F.struct(F.lit(table).alias("table"), block.bitwiseXOR(x).alias("key")))
 
-    rows = tables(prints.groupBy("high", "low").agg(F.count("*").alias("n")), "high", "low")
-    asked = tables(queries.select(F.col("high").alias("q_high"), F.col("low").alias("q_low")).distinct(), "q_high", "q_low")
-    same = F.array(*(a == b for a, b in zip(keys("high", "low"), keys("q_high", "q_low"))))
-    first = F.array_position(same, F.lit(True)) - 1
+    asked = [asked_keys(table, block) for table, block in enumerate(blocks("q_high", "q_low"))]
+    fits = F.array(*(F.bit_count(a.bitwiseXOR(b)) <= int(table >= equal)
+                     for table, (a, b) in enumerate(zip(blocks("high", "low"), blocks("q_high", "q_low")))))
     near = differing_bits((F.col("high"), F.col("low")), (F.col("q_high"), F.col("q_low"))) <= radius
-    return (asked.hint("merge").join(rows, ["table", "key"]).where(near & (first == F.col("table")))  # once for each pair
+    return (prints.select("*", F.posexplode(F.array(*blocks("high", "low"))).alias("table", "key")),
+            queries.select("*", F.explode(F.flatten(F.array(*asked))).alias("x")).select("*", "x.*").drop("x"),
+            near & (F.array_position(fits, F.lit(True)) - 1 == F.col("table")))
+
+
+def close_counts(prints: DataFrame, queries: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """For each distinct fingerprint of ``queries``: ``n_close``, the rows of ``prints`` within ``radius`` bits of it.
+
+    Both have ``high`` and ``low``. Only fingerprints with an equal key in one of the :func:`search_tables` are compared.
+    Equal fingerprints are counted first and compared once. The tables are joined by sorting, as Spark takes them for
+    no larger than the fingerprints they are made of and would broadcast millions of rows.
+    """
+    rows, asked, close = search_tables(prints.groupBy("high", "low").agg(F.count("*").alias("n")),
+                                       queries.select(F.col("high").alias("q_high"), F.col("low").alias("q_low")).distinct(), radius)
+    return (asked.hint("merge").join(rows, ["table", "key"]).where(close)
             .groupBy(F.col("q_high").alias("high"), F.col("q_low").alias("low")).agg(F.sum("n").alias("n_close")))
 
 
@@ -114,22 +129,24 @@ def compare_edited(spark: SparkSession, docs: DataFrame, radius: int = RADIUS, e
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     order = materialize(following_ids(spark, texts.select("doc_id", F.length("text").alias("n_chars"))), spark, "order")
-    # A struct is never null, so both joins read the same rows, and Spark shuffles the texts once for the two.
-    keyed = texts.select(F.struct("doc_id").alias("key"), "text")
-    asked = order.select(F.col("doc_id").alias("by"), F.struct(F.col("next_id").alias("doc_id")).alias("key"), F.expr("n_chars div 3").alias("take"))
+    # A struct is never null, so both joins read the same rows, and Spark shuffles the texts once for the two. It stays
+    # among the columns that rows are grouped by, so that no further shuffle is needed. Texts without an id are dealt by hash.
+    key = lambda doc_id, text_hash=F.lit(None): F.struct(F.col(doc_id).alias("doc_id"), text_hash.cast("long").alias("text_hash")).alias("key")
+    keyed = texts.select(key("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))), "text")
+    asked = order.select(F.col("doc_id").alias("by"), key("next_id"), F.expr("n_chars div 3").alias("take"))
     heads = (keyed.join(asked, "key").select(F.col("by").alias("doc_id"), F.expr("substring(text, 1, int(take))").alias("head"))
-             .groupBy("doc_id").agg(F.min("head").alias("head")).select(F.struct("doc_id").alias("key"), "head"))
+             .groupBy("doc_id").agg(F.min("head").alias("head")).select(key("doc_id"), "head"))
     edited = F.expr("concat(substring(text, 1, int(length(text) - length(text) div 3)), substring(coalesce(head, ''), 1, int(length(text) div 3)))")
     versions = (keyed.join(heads, "key", "left").withColumn("doc_id", F.col("key.doc_id")).withColumn("edited", edited)
-                .select("doc_id", F.xxhash64("text").alias("text_hash"), F.length("text").cast("long").alias("n_chars"),
+                .select("key", "doc_id", F.xxhash64("text").alias("text_hash"), F.length("text").cast("long").alias("n_chars"),
                         F.sha2("edited", 256).alias("edited_sha256"),
                         F.explode(F.array(F.struct(F.lit(0).alias("edit"), "text"), F.struct(F.lit(1).alias("edit"), F.col("edited").alias("text")))).alias("x"))
-                .select("doc_id", "text_hash", "n_chars", "edited_sha256", "x.edit", "x.text"))
+                .select("key", "doc_id", "text_hash", "n_chars", "edited_sha256", "x.edit", "x.text"))
     keys = ["doc_id", "text_hash", "n_chars", "edited_sha256"]
     of = lambda half, edit: F.max(F.when(F.col("edit") == edit, F.col(half)))
     prints = materialize(
-        fingerprints(versions, [*keys, "edit"]).groupBy(*keys)
-        .agg(*(of(half, edit).alias(name) for edit, names in ((0, ("high", "low")), (1, ("e_high", "e_low"))) for half, name in zip(_HALVES, names))),
+        fingerprints(versions, ["key", *keys, "edit"]).groupBy("key", *keys)
+        .agg(*(of(half, edit).alias(name) for edit, names in ((0, ("high", "low")), (1, ("e_high", "e_low"))) for half, name in zip(_HALVES, names))).drop("key"),
         spark, "fingerprints")
 
     following = (prints.groupBy("doc_id").agg(F.min(F.struct("text_hash", "high", "low")).alias("x"))

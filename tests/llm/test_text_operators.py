@@ -205,11 +205,17 @@ def test_close_fingerprints_match_brute_force(spark):
         prints += [prints[-1] ^ sum(1 << int(k) for k in rng.choice(128, bits, replace=False)) for bits in (1, 4, 9, 10, 11, 12)]
     halves = lambda p: tuple(int.from_bytes(p.to_bytes(16, "big")[k:k + 8], "big", signed=True) for k in (0, 8))
     table = spark.createDataFrame([halves(p) for p in prints], "high long, low long")
-    for radius in (1, 10):
+    for radius in (1, 3, 4, 10, 11):
         got = {(r.high, r.low): r.n_close for r in fingerprints.close_counts(table, table, radius).collect()}
         assert got == {halves(p): sum((p ^ q).bit_count() <= radius for q in prints) for p in prints}
 
 
+def test_search_tables_hold_few_rows_for_each_fingerprint(spark):
+    table = spark.range(100).selectExpr("xxhash64(id) as high", "xxhash64(id, 1) as low")
+    rows, asked, _ = fingerprints.search_tables(table, table.toDF("q_high", "q_low"))
+    assert rows.count() == 600 and asked.count() <= 12_000
+
+
 def test_search_tables_are_not_broadcast(spark):
     table = spark.range(100).selectExpr("xxhash64(id) as high", "xxhash64(id, 1) as low")
     found = fingerprints.close_counts(table, table)
