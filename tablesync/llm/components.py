@@ -21,7 +21,7 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     rows, before = links.count(), None
-    links = links.coalesce(1 + rows // LINKS_PER_TASK)
+    links = links.coalesce(1 + rows // LINKS_PER_TASK).distinct()  # many links can join the same two nodes
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))

@@ -51,8 +51,8 @@ FEW_LINKS = 100
 _MEMBERS_PER_TASK = 500
 #: Occurrences of shingles are counted by this many bits of their hashes.
 _COUNT_BITS = 18
-#: Words of 64 bits in the outline of a text.
-_OUTLINE = 8
+#: Words of 64 bits in the outline of a text. Outlines of 8 words are nearly full with 700 shingles and tell few texts apart.
+_OUTLINE = 32
 
 #: Expected darts in one cell of a strip.
 _CELL = 4.0

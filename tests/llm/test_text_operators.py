@@ -175,6 +175,18 @@ def test_links_to_one_member_of_a_large_group(spark):
     assert len(classes) == len(light) + 12 and {r.class_id for r in classes} == {0}
 
 
+def test_outlines_tell_long_texts_of_one_origin_apart(spark):
+    """60 texts have 586 of 700 shingles in common and are alike to 0.72; one more is a light edit of the first."""
+    rng = np.random.default_rng(12)
+    items = rng.choice(1 << 32, 586 + 61 * 114, replace=False).astype(np.uint32)
+    sets = [np.concatenate([items[:586], own]) for own in items[586:].reshape(61, 114)]
+    sets[60] = np.concatenate([sets[0][:-10], sets[60][:10]])
+    sets = spark.createDataFrame([(i, x.tobytes()) for i, x in enumerate(sets)], "node long, items binary")
+    placed = sets.selectExpr("1L as bucket", "node", "700L as length", "if(node < 30, 0L, node) as class")
+    pairs = {(r.a, r.b) for r in near_duplicates._remaining_pairs(spark, placed, sets, 0.8, 61).collect()}
+    assert (0, 60) in pairs and len(pairs) <= 20
+
+
 def test_signatures_estimate_weighted_similarity():
     element = np.concatenate([np.arange(50), np.arange(25, 75)]).astype(np.uint64)
     weight = np.where(element % 5 == 0, 9, 1)
