@@ -89,6 +89,22 @@ def test_out_of_order_matches_brute_force(spark):
     assert (got.events, got.overtaken) == (300, over)
 
 
+def test_out_of_order_keeps_odd_rows_and_reads_no_payload(spark, scratch):
+    day = 24 * 3600
+    rows = [ev("a", "UPDATE", 1, 50, 1, 60), ev("b", "UPDATE", 1, 10, 2, day),      # overtaken a day before
+            ev("b", "UPDATE", 1, 10, 2, 2 * day), ev("b", "UPDATE", 2, 10, 2, 3 * day),  # delivered again, once with another key
+            ev("c", "UPDATE", 1, 90, 3, 2 * day), ev("d", "UPDATE", None, 1, 4, 2 * day)]
+    tied = [ev("t", "DELETE", 3, 5, 5, 9), ev("t", "UPDATE", 3, 1, 5, 9), ev("u", "UPDATE", 3, 3, 6, 8)]  # one id, two changes at one time
+    nameless = [(r[0] + "-", None, *r[2:]) for r in rows[:2]] + [("x", None, "MOVEMENTS", "UPDATE", 1, T0, 7, T0 + dt.timedelta(seconds=61), *rows[0][8:])]
+    undated = [("y", "ERP", "INVOICES", "UPDATE", 1, T0 + dt.timedelta(seconds=5), 8, None, *rows[0][8:]), ev("z", "UPDATE", 1, 0, 9, 1, table="INVOICES")]
+    spark.createDataFrame([*rows, *tied, *nameless, *undated], SCHEMA).write.parquet(f"{scratch}/changes")
+    result = cdc.out_of_order(spark.read.parquet(f"{scratch}/changes"))
+    assert {(r.source_schema, r.source_table): (r.events, r.overtaken) for r in result.collect()} == {
+        ("CRM", "MOVEMENTS"): (5, 2), (None, "MOVEMENTS"): (3, 1), ("ERP", "INVOICES"): (1, 0), ("CRM", "INVOICES"): (1, 0)}
+    scans = [line for line in result._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line]
+    assert scans and not any(name in line for line in scans for name in ("amount", "note#", "read_method"))
+
+
 def test_hot_keys_top_k_with_ties(spark):
     rows = [ev(f"e{i}", "UPDATE", pk, i, i, i) for i, pk in enumerate([1] * 5 + [2] * 3 + [3] * 3 + [4])]
     rows.append(rows[0])  # a redelivery counts once
