landed_file_ingest: parse each delivered JSON line once

Symptom: Reading a JSON feed spent most of its time parsing the same lines again.
Evidence: Rows and rejected lines each read the whole feed, and both filters parsed every line anew. Over 850,000 lines the two passes took 36 of the query's task seconds, and the query 786 CPU seconds a GB.
Fix: Parse the feed once, save the result below the checkpoint folder as for CSV, and split rows and rejected lines from there.
Effect: at 1 GB of input CPU 570 -> 497 s, shuffle 1.09 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 6.47 -> 4.18 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2609 -> 2128 s, shuffle 6.55 -> 6.55 GB, spill 2.91 -> 2.91 GB, read 39.03 -> 25.16 GB, longest task 62 -> 54 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 624 -> 521 s, shuffle 1.09 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 6.47 -> 4.17 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -36,17 +36,17 @@ def read_files(
     opts.update(options or {})
     file_name = F.col("_metadata.file_name").alias("file_name")
     if fmt == "json":
-        # JSON lines are parsed from text so that malformed lines can be kept with their file name.
+        # JSON lines are parsed from text so that malformed lines can be kept with their file name. Parsing costs most of
+        # the work, so the parsed lines are saved once below the checkpoint folder and split from there.
         wide = StructType(list(schema.fields) + [StructField(CORRUPT, StringType(), True)])
         parse_opts = dict(opts, mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT)
         lines = spark.read.text(path).select("value", file_name).where(F.length(F.trim("value")) > 0)
         parsed = lines.select(F.from_json("value", wide, parse_opts).alias("r"), "file_name", "value")
-        good = parsed.where(F.col(f"r.{CORRUPT}").isNull() & F.col("r").isNotNull()).select(
-            *[F.col("r").getField(f.name).alias(f.name) for f in schema.fields], "file_name"
-        )
-        bad = parsed.where(F.col(f"r.{CORRUPT}").isNotNull() | F.col("r").isNull()).select(
-            "file_name", F.col("value").alias("record")
-        )
+        failed = F.col(f"r.{CORRUPT}").isNotNull() | F.col("r").isNull()
+        record = F.when(failed, F.col("value")).alias("record")
+        saved = materialize(parsed.select(F.col("r").dropFields(CORRUPT).alias("r"), "file_name", record), spark, "json-parsed")
+        good = saved.where(F.col("record").isNull()).select(*[F.col("r").getField(f.name).alias(f.name) for f in schema.fields], "file_name")
+        bad = saved.where(F.col("record").isNotNull()).select("file_name", "record")
         return good, bad
     if fmt == "csv":
         # Spark cannot filter raw CSV on the corrupt-record column alone, so the parsed rows are

@@ -23,6 +23,22 @@ def test_read_files_sets_bad_lines_apart(spark, scratch):
     assert sorted(r.file_name for r in bad.collect()) == ["a_bad.json", "a_bad.json"]
 
 
+def test_rows_and_rejected_lines_come_from_one_reading(spark, scratch):
+    feed = f"{scratch}/feed"
+    os.makedirs(feed)
+    # Lines made up for this test: repeated, empty and odd ones among good ones.
+    lines = ['{"id": 1, "name": "a"}', '{"id": 1, "name": "a"}', "", "  ", "{}", "null", "[]", '{"id": "x", "name": "b"}', '{"name": null, "more": 1}', '{"id": 2} tail', '"text"']
+    with open(f"{feed}/odd.json", "w") as f:
+        f.write("\n".join(lines))
+    open(f"{feed}/empty.json", "w").close()
+    rows, bad = read_files(spark, feed, "json", _parse_datatype_string("id bigint, name string"))
+    with open(f"{feed}/odd.json", "w") as f:
+        f.write('{"id": 9, "name": "delivered later"}\n')
+    got = sorted((r.id or 0, r.name or "", r.file_name) for r in rows.collect())
+    assert got == [(0, "", "odd.json"), (0, "", "odd.json"), (1, "a", "odd.json"), (1, "a", "odd.json"), (2, "", "odd.json")]
+    assert sorted(r.record for r in bad.collect()) == ['"text"', "[]", "null", '{"id": "x", "name": "b"}']
+
+
 def test_read_documents_keeps_arrays(spark, scratch):
     path = f"{scratch}/docs"
     os.makedirs(path)
