target_compaction: read the partitions to merge once, and no others

Symptom: Merging small files read the target twice and wrote all rows twice.
Evidence: Every partition was scanned, even those left as they are, the chosen rows were saved to a second folder and read again, and each read listed the files three times. Over 893,407 rows the query read 6,253,849 rows and used 0.36 GB of disk and 642 CPU seconds a GB.
Fix: Select the partitions before the scan and overwrite them straight from it; Spark finishes all new files before it swaps the partitions. Take the columns from the recorded schema.
Effect: at 1 GB of input CPU 1011 -> 599 s, shuffle 1.91 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 2.80 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 252 -> 75 MB; at 6 GB of input CPU 2447 -> 1635 s, shuffle 11.43 -> 11.43 GB, spill 0.00 -> 0.00 GB, read 20.44 -> 16.63 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 503 -> 201 MB; with hot keys, at 1 GB of input CPU 741 -> 973 s, shuffle 1.91 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 2.79 GB, longest task 6 -> 18 s, peak JVM execution memory of a task 252 -> 75 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablesync.functions import resolve_column
 from tablesync.session import materialize, prepare
-from tablesync.sinks.target import PARTITION_COLUMNS, Target, _writer, append, drop_partitions, partition_column, read_target
+from tablesync.sinks.target import PARTITION_COLUMNS, Target, _writer, append, drop_partitions, partition_column, read_target, recorded_schema
 
 _NULL = "__HIVE_DEFAULT_PARTITION__"
 
@@ -35,8 +35,8 @@ def compact(spark: SparkSession, target: Target, most_bytes: int = 128 << 20) ->
     """Merge the small files of a partitioned target; returns ``partition``, ``files_before`` and ``files_after``.
 
     A partition ends up with one file for every ``most_bytes`` that it holds; one that has no more files than that is
-    left untouched, so a second run rewrites nothing. The merged rows are staged, then replace the old files in one
-    commit. Rows and their number stay the same.
+    left untouched and unread, so a second run rewrites nothing. The others are read once: Spark writes all merged files
+    beside the old ones and swaps the partitions when it commits. Rows and their number stay the same.
     """
     prepare(spark)
     part = PARTITION_COLUMNS[target.partition[1]]
@@ -44,12 +44,12 @@ def compact(spark: SparkSession, target: Target, most_bytes: int = 128 << 20) ->
     wanted = {day: -(-sum(sizes) // most_bytes) for day, sizes in before.items()}
     small = [day for day, sizes in before.items() if len(sizes) > wanted[day]]
     if small:
-        # One row per partition, bounded by the calendar.
-        plan = F.broadcast(spark.createDataFrame([(day, wanted[day]) for day in small], "__day date, __files long"))
-        rows = read_partitions(spark, target)
-        chosen = rows.join(plan, F.col(part).eqNullSafe(F.col("__day"))).withColumn("__file", F.floor(F.rand(7) * F.col("__files")))
-        staged = materialize(chosen.drop("__day", "__files"), spark, "compact")
-        merged = staged.repartition(max(1, sum(wanted[day] for day in small)), part, "__file").drop("__file")
+        listed = F.col(part).isin([day for day in small if day is not None]) | (F.col(part).isNull() & F.lit(None in small))
+        # One row per partition that keeps several files, bounded by the calendar; most have one and need no row.
+        plan = F.broadcast(spark.createDataFrame([(day, wanted[day]) for day in small if wanted[day] > 1], "__day date, __files long"))
+        rows = read_partitions(spark, target).where(listed).join(plan, F.col(part).eqNullSafe(F.col("__day")), "left")
+        chosen = rows.withColumn("__file", F.floor(F.rand(7) * F.coalesce("__files", F.lit(1))))
+        merged = chosen.drop("__day", "__files").repartition(max(1, sum(wanted[day] for day in small)), part, "__file").drop("__file")
         _writer(merged, target, part, "overwrite").option("partitionOverwriteMode", "dynamic").save(target.path)
     after = partition_files(spark, target)
     return spark.createDataFrame([(day, len(before[day]), len(after[day])) for day in before], "partition date, files_before long, files_after long")
@@ -57,11 +57,12 @@ def compact(spark: SparkSession, target: Target, most_bytes: int = 128 << 20) ->
 
 def read_partitions(spark: SparkSession, target: Target) -> DataFrame:
     """The target with its partition column, which :func:`read_target` leaves out."""
+    prepare(spark)
     part = PARTITION_COLUMNS[target.partition[1]]
-    data = read_target(spark, target)
     if target.format == "orc":  # whose stored timestamps differ from the target's
-        return partition_column(data, target)[0]
-    schema = data.schema.add(part, "date")
+        return partition_column(read_target(spark, target), target)[0]
+    # The recorded schema saves listing the target's files and opening some of them just to learn the columns.
+    schema = (recorded_schema(spark, target) or read_target(spark, target).schema).add(part, "date")
     return spark.read.format(target.format).options(**target.options).schema(schema).load(target.path)
 
 

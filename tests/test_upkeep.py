@@ -1,12 +1,15 @@
 """Merging files, changing formats and repairing days, on small targets made up for the tests."""
 
 import datetime as dt
+import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from tablesync.session import checkpoint_root
 from tablesync.sinks import Target, append, read_target
-from tablesync.sinks.upkeep import change_format, compact, repair
+from tablesync.sinks.upkeep import change_format, compact, read_partitions, repair
 from tests.helpers import rows_of
 
 SCHEMA = "k long, c timestamp, x double, note string"
@@ -44,6 +47,33 @@ def test_large_partitions_keep_several_files(spark, scratch):
     assert files.files_before == 6 and 1 <= files.files_after <= 2 and read_target(spark, target).count() == 12_000
 
 
+def test_compaction_reads_only_what_it_merges_and_stages_no_copy(spark, scratch):
+    target = Target(path=f"{scratch}/t", partition=("c", "day"))
+    rows = [row(1, 1), row(1, 1), row(None, 1, float("nan"), None), row(2, None)]
+    for part in (rows, rows[:3], [row(3, None, note=""), row(4, 2)]):
+        append(spark.createDataFrame(part, SCHEMA), target, spark)
+    single = next(p for p in files_of(f"{scratch}/t") if "2024-01-02" in p)
+    with open(single, "wb") as f:
+        f.write(b"unreadable, made up for this test")
+    compact(spark, target)
+    held = read_partitions(spark, target).where("p_day is null or p_day = '2024-01-01'").drop("p_day")
+    assert rows_of(held) == rows_of(spark.createDataFrame([*rows, *rows[:3], row(3, None, note="")], SCHEMA))
+    assert len(files_of(f"{scratch}/t")) == 3 and not glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/tablesync-work/compact-*")
+
+
+def test_failed_compaction_leaves_the_old_files(spark, scratch):
+    target = Target(path=f"{scratch}/t", partition=("c", "day"))
+    for part in ([row(1, 1), row(2, 2)], [row(3, 1), row(4, 2)]):
+        append(spark.createDataFrame(part, SCHEMA), target, spark)
+    broken = next(p for p in files_of(f"{scratch}/t") if "2024-01-02" in p)
+    with open(broken, "wb") as f:
+        f.write(b"unreadable, made up for this test")
+    before = files_of(f"{scratch}/t")
+    with pytest.raises(Exception):
+        compact(spark, target)
+    assert files_of(f"{scratch}/t") == before
+
+
 def test_format_changes_without_changing_rows(spark, scratch):
     target = Target(path=f"{scratch}/t", partition=("c", "day"))
     old = [(1, dt.datetime(1, 1, 2, tzinfo=dt.timezone.utc), float("nan"), ""), (2, None, None, None), (3, dt.datetime(1582, 10, 10, tzinfo=dt.timezone.utc), -0.5, " é\n")]
